@@ -1,8 +1,9 @@
 """Column profiling: shape, types, summary statistics, histograms and duplicates.
 
 Per-column results are computed as one wide aggregate (one pass over the data, partial
-aggregates in every task, a single row at the end) and then unpivoted, rather than
-exploding every cell into its own row before aggregating.
+aggregates in every task, a single row at the end) and then unpivoted.  The histogram
+instead unpivots values to (column, bin) and counts them, which keeps the aggregate to two
+keys and one counter however many bins there are.
 """
 
 from __future__ import annotations
@@ -77,34 +78,53 @@ def histogram(df: DataFrame, ranges: Mapping[str, tuple[float | None, float | No
 
     Bin b holds values in [lower, upper); the last bin also holds the maximum.  ``ranges``
     are the fitted (min, max) of each column; a column with no values gives no rows.
+
+    Each value's bin is the number of inner edges it reaches, so bins follow the edges
+    exactly.  Values are unpivoted to (column, bin) and counted with partial aggregation;
+    the grid of all bins (columns x bins rows, independent of the data) supplies the empty
+    ones through a broadcast join.
     """
-    aggs: list[Column] = []
-    layout: dict[str, dict[str, object]] = {}
-    k = 0
+    grid_rows = []
+    bins_of = []
     for c, (lo, hi) in ranges.items():
         if lo is None or hi is None:
             continue
-        x = F.col(c).cast("double")
         edges = histogram_edges(float(lo), float(hi), bins)
-        top = hi if lo != hi else hi + 0.5
-        for b, (lower, upper) in enumerate(edges):
-            inside = (x >= F.lit(lower)) & (x < F.lit(upper))
-            if b == bins - 1:
-                inside = (x >= F.lit(lower)) & ((x < F.lit(upper)) | (x == F.lit(float(top))))
-            aggs.append(F.count_if(F.coalesce(inside, F.lit(False))).cast("bigint").alias(f"h{k}"))
-            layout[f"{c}\u0000{b}"] = {"column_name": c, "bin": b, "lower": lower, "upper": upper, "count": f"h{k}"}
-            k += 1
-    if not aggs:
-        return df.sparkSession.createDataFrame([], "column_name string, bin int, lower double, upper double, count bigint")
-    wide = df.agg(*aggs)
-    return stack_measures(wide, {
-        key: {
-            "column_name_": F.lit(v["column_name"]), "bin": F.lit(v["bin"]).cast("int"),
-            "lower": F.lit(v["lower"]).cast("double"), "upper": F.lit(v["upper"]).cast("double"),
-            "count": v["count"],
-        }
-        for key, v in layout.items()
-    }, name="_key").select(F.col("column_name_").alias("column_name"), "bin", "lower", "upper", "count")
+        grid_rows += [(c, b, lower, upper) for b, (lower, upper) in enumerate(edges)]
+        width = ((hi - lo) if lo != hi else 1.0) / bins
+        bins_of.append(F.struct(F.lit(c).alias("column_name"), _bin_of(c, edges[0][0], width, bins).alias("bin")))
+    schema = "column_name string, bin int, lower double, upper double"
+    spark = df.sparkSession
+    if not grid_rows:
+        return spark.createDataFrame([], schema + ", count bigint")
+    grid = spark.createDataFrame(grid_rows, schema)
+    counts = (
+        df.select(F.inline(F.array(*bins_of)))
+        .filter(F.col("bin").isNotNull())
+        .groupBy("column_name", "bin")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    # ``counts`` has at most columns x bins rows, whatever the input size.
+    joined = grid.join(F.broadcast(counts), ["column_name", "bin"], "left")
+    return joined.select("column_name", "bin", "lower", "upper",
+                         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
+
+
+def _bin_of(column: str, lo: float, width: float, bins: int) -> Column:
+    """Index of the bin [lower, upper) holding the value; the top bin also holds its upper edge.
+
+    A first guess from the bin width is moved by one where it disagrees with the exact edge
+    values, so the result matches the edges even when the division rounds the other way.
+    """
+    v = F.col(column).cast("double")
+    last = bins - 1
+    guess = F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(last)).cast("int")
+    lower = F.lit(lo) + guess.cast("double") * F.lit(width)
+    upper = F.lit(lo) + (guess + 1).cast("double") * F.lit(width)
+    b = (F.when((guess > 0) & (v < lower), guess - 1)
+         .when((guess < last) & (v >= upper), guess + 1)
+         .otherwise(guess))
+    return F.when(v.isNotNull(), b)
 
 
 def duplicate_counts(df: DataFrame, subsets: Mapping[str, Sequence[str]]) -> DataFrame:

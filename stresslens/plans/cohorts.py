@@ -75,13 +75,17 @@ def stress_category(raw: "F.Column") -> "F.Column":
 
 # ---- Queries -------------------------------------------------------------------------
 
-def stress_category_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per stress category of the raw label text."""
-    raw = read_table(spark, folder, "survey_responses")
+def stress_category_counts_of(raw: DataFrame) -> DataFrame:
+    """Rows per stress category of the raw label text of ``raw``."""
     return frequencies(raw.select(stress_category(_c("stress_level")).alias("stress_category")),
                        ["stress_category"], "student_count")
 
 
+def stress_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per stress category of the raw label text."""
+    return stress_category_counts_of(read_table(spark, folder, "survey_responses"))
+
+
 def mean_stress(spark: SparkSession, folder: str) -> DataFrame:
     """Count and mean of the valid stress levels."""
     p = prepared_survey(spark, folder, ["stress_level"])
@@ -102,7 +106,12 @@ def vulnerable_students(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_vulnerable_record(spark: SparkSession, folder: str) -> DataFrame:
     """The vulnerable row with the smallest response_id as (position, field, raw text) rows."""
-    p = prepared_survey(spark, folder, ["stress_level", "social_support"], raw_prefix="raw_")
+    return first_vulnerable_record_of(
+        prepared_survey(spark, folder, ["stress_level", "social_support"], raw_prefix="raw_"))
+
+
+def first_vulnerable_record_of(p: DataFrame) -> DataFrame:
+    """As :func:`first_vulnerable_record` over a prepared survey carrying ``raw_`` columns."""
     raw_cols = [c for c in SURVEY_COLUMNS if "raw_" + c in p.columns]
     rec = F.struct(_c(RESPONSE_KEY).alias("rid"), *[_c("raw_" + c).alias(c) for c in raw_cols])
     first = cohort(p, vulnerable()).agg(F.min_by(rec, _c(RESPONSE_KEY)).alias("r")).filter(_c("r").isNotNull())
@@ -126,6 +135,12 @@ def balanced_sample(spark: SparkSession, folder: str, n: int = 5, seed: int = SP
     return sample_n(balanced_students(spark, folder), n, seed, [RESPONSE_KEY])
 
 
+def balanced_sample_of(p: DataFrame, n: int = 5, seed: int = SPLIT_SEED) -> DataFrame:
+    """As :func:`balanced_sample` over a prepared survey."""
+    rows = cohort(p, balanced()).select(RESPONSE_KEY, "sleep_quality", "study_load", "stress_level")
+    return sample_n(rows, n, seed, [RESPONSE_KEY])
+
+
 def anxious_stressed_students(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with scaled anxiety at least 0.7 and stress level at least 2."""
     p = prepared_survey(spark, folder, ["anxiety_level", "stress_level"])
@@ -168,7 +183,11 @@ def stress_by_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_performance_levels(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` highest performance levels with a label, rounded score and rounded mean stress."""
-    p = prepared_survey(spark, folder, ["academic_performance", "stress_level"])
+    return top_performance_levels_of(prepared_survey(spark, folder, ["academic_performance", "stress_level"]), k)
+
+
+def top_performance_levels_of(p: DataFrame, k: int = 5) -> DataFrame:
+    """As :func:`top_performance_levels` over a prepared survey."""
     groups = p.filter(_c("academic_performance").isNotNull()).groupBy("academic_performance").agg(
         F.avg(_stress_or_zero()).alias("mean")
     )
@@ -190,7 +209,10 @@ def sleep_by_stress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stress_by(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    p = prepared_survey(spark, folder, [key, "stress_level"])
+    return _stress_by_of(prepared_survey(spark, folder, [key, "stress_level"]), key)
+
+
+def _stress_by_of(p: DataFrame, key: str) -> DataFrame:
     return p.filter(_c("stress_level").isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("student_count"), F.avg("stress_level").alias("mean_stress")
     )
@@ -216,7 +238,12 @@ def stress_by_performance_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_study_loads(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` study load levels with the highest mean stress (ties: smaller load first)."""
-    groups = _stress_by(spark, folder, "study_load").filter(_c("study_load").isNotNull())
+    return top_study_loads_of(prepared_survey(spark, folder, ["study_load", "stress_level"]), k)
+
+
+def top_study_loads_of(p: DataFrame, k: int = 5) -> DataFrame:
+    """As :func:`top_study_loads` over a prepared survey."""
+    groups = _stress_by_of(p, "study_load").filter(_c("study_load").isNotNull())
     top = top_k(groups, k, [F.desc("mean_stress"), F.asc("study_load")])
     return top.select("rank", "study_load", "mean_stress")
 
@@ -226,7 +253,11 @@ _ARCHETYPE_INPUTS = [r.column for r in ARCHETYPE_RULES]
 
 def archetype_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per lifestyle archetype tag."""
-    p = prepared_survey(spark, folder, _ARCHETYPE_INPUTS)
+    return archetype_counts_of(prepared_survey(spark, folder, _ARCHETYPE_INPUTS))
+
+
+def archetype_counts_of(p: DataFrame) -> DataFrame:
+    """As :func:`archetype_counts` over a prepared survey."""
     return frequencies(p.select(segment_tag(ARCHETYPE_RULES).alias("archetype")), ["archetype"], "student_count")
 
 
@@ -260,7 +291,11 @@ def most_common_combination(spark: SparkSession, folder: str) -> DataFrame:
 
 def ratio_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per bucket of sleep over study load (NULL sleep as 0.0, NULL study as 1.0)."""
-    p = prepared_survey(spark, folder, ["sleep_quality", "study_load"])
+    return ratio_histogram_of(prepared_survey(spark, folder, ["sleep_quality", "study_load"]))
+
+
+def ratio_histogram_of(p: DataFrame) -> DataFrame:
+    """As :func:`ratio_histogram` over a prepared survey."""
     ratio = safe_ratio(F.coalesce(_c("sleep_quality"), F.lit(0.0)), F.coalesce(_c("study_load"), F.lit(1.0)))
     return frequencies(p.select(band(ratio, RATIO).alias("bucket")), ["bucket"], "student_count")
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stresslens.functions.parsing import valid_whole
+from stresslens.operators.partitioning import spread
 from stresslens.operators.scaling import fit_ranges, scaled
 from stresslens.recipes import RESPONSE_KEY, SCALED, SURVEY_COLUMNS, UNSCALED
 from stresslens.sources.tables import read_table
@@ -36,8 +37,10 @@ def codebook_ranges(codebook: DataFrame) -> dict[str, tuple[int, int]]:
 
 
 def survey_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
-    """The raw responses table and the codebook ranges from ``folder``."""
-    return read_table(spark, folder, "survey_responses"), codebook_ranges(read_table(spark, folder, "survey_codebook"))
+    """The raw responses table (spread over the cores if it arrives in fewer parts) and the
+    codebook ranges from ``folder``."""
+    responses = spread(read_table(spark, folder, "survey_responses"))
+    return responses, codebook_ranges(read_table(spark, folder, "survey_codebook"))
 
 
 def answer_columns(responses: DataFrame, ranges: Mapping[str, tuple[int, int]],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from stresslens.operators import profile, validation
+from stresslens.operators import correlation, profile, validation
 from stresslens.operators.ranking import head
 from stresslens.operators.scaling import fit_ranges
 from stresslens.plans.prepared import (
@@ -17,7 +17,7 @@ from stresslens.plans.prepared import (
     survey_inputs,
     valid_answers,
 )
-from stresslens.recipes import RESPONSE_KEY, SURVEY_COLUMNS, UNSCALED
+from stresslens.recipes import CORRELATION_THRESHOLD, RESPONSE_KEY, SURVEY_COLUMNS, UNSCALED
 from stresslens.session import new_run_dir
 from stresslens.sources.sinks import read_csv_back, same_rows, write_csv, write_parquet
 from stresslens.sources.tables import read_table
@@ -76,6 +76,25 @@ def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     return profile.duplicate_counts(raw, {"duplicate_answers": _answers(raw), "duplicate_rows": raw.columns})
 
 
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r of every ordered pair of answer columns over pairwise-complete valid rows.
+
+    Min-max scaling does not change r, so it is computed exactly on the valid whole-number
+    answers.
+    """
+    responses, ranges = survey_inputs(spark, folder)
+    cols = answer_columns(responses, ranges)
+    return correlation.correlation_matrix(valid_answers(responses, ranges), cols, integers=True)
+
+
+def correlated_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of distinct answer columns with abs(r) above 0.80, later column first."""
+    responses, ranges = survey_inputs(spark, folder)
+    cols = answer_columns(responses, ranges)
+    matrix = correlation.correlation_matrix(valid_answers(responses, ranges), cols, integers=True)
+    return correlation.correlated_pairs(matrix, cols, CORRELATION_THRESHOLD)
+
+
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Pass or fail with offending cell counts for the non-numeric, out-of-range and missing checks."""
     responses, ranges = survey_inputs(spark, folder)
@@ -213,3 +232,21 @@ SELECT CAST((SELECT count(*) FROM survey_responses) - (SELECT count(*) FROM (SEL
 """
 SURVEY_HEAD_SQL = "SELECT * FROM survey_responses ORDER BY response_id LIMIT 5"
 PREPARE_SURVEY_SQL = PREPARED_SURVEY_SQL + "SELECT * FROM prepared"
+_PAIRS = PREPARED_SURVEY_SQL + f"""
+, plong AS (SELECT unnest([{_NAMES}]) AS column_name, unnest([{_COLS}]) AS v, unnest(range(21)) AS position,
+                   row_number() OVER () AS rid FROM prepared),
+pairs AS (SELECT a.column_name AS column_a, b.column_name AS column_b, a.position AS pa, b.position AS pb,
+                 count(*) AS n, var_pop(a.v) AS va, var_pop(b.v) AS vb, corr(a.v, b.v) AS c
+          FROM plong a JOIN plong b ON a.rid = b.rid
+          WHERE a.v IS NOT NULL AND b.v IS NOT NULL GROUP BY ALL)
+"""
+CORRELATION_MATRIX_SQL = _PAIRS + f"""
+, names AS (SELECT unnest([{_NAMES}]) AS column_name)
+SELECT x.column_name AS column_a, y.column_name AS column_b,
+       CASE WHEN p.n >= 2 AND p.va > 0 AND p.vb > 0 THEN (CASE WHEN x.column_name = y.column_name THEN 1.0 ELSE p.c END) END AS r
+FROM names x CROSS JOIN names y LEFT JOIN pairs p ON p.column_a = x.column_name AND p.column_b = y.column_name
+"""
+CORRELATED_PAIRS_SQL = _PAIRS + """
+SELECT column_a, column_b, c AS r FROM pairs
+WHERE pa > pb AND n >= 2 AND va > 0 AND vb > 0 AND abs(c) > 0.8
+"""

@@ -12,11 +12,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job of this library expects; a cluster may already carry them.
+# The survey has 21 answer columns and every one is parsed from text, so one stage can
+# generate a method too large for the JVM's just-in-time compiler (8000 bytes of
+# bytecode); such a method runs interpreted, several times slower.  Capping generated
+# methods at that size makes Spark split such stages into pieces the JIT compiles.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

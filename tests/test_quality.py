@@ -54,3 +54,23 @@ def test_prepared_values_in_unit_range(spark, sf001):
     for c in ("anxiety_level", "depression", "sleep_quality"):
         lo, hi = df.agg(F.min(c), F.max(c)).first()
         assert lo == 0.0 and hi == 1.0
+
+
+def test_correlation_matrix_matches_sql(spark, sf001):
+    got = [tuple(r) for r in q.correlation_matrix(spark, sf001).collect()]
+    assert len(got) == 441
+    same_rows(got, duck(q.CORRELATION_MATRIX_SQL, sf001))
+    pairs = [tuple(r) for r in q.correlated_pairs(spark, sf001).collect()]
+    same_rows(pairs, duck(q.CORRELATED_PAIRS_SQL, sf001))
+    r = {(a, b): v for a, b, v in got}
+    for (a, b), v in r.items():
+        assert v == r[(b, a)]
+
+
+def test_correlation_of_constant_column_is_null(spark):
+    from stresslens.operators.correlation import correlation_matrix
+    df = spark.createDataFrame([(1, 5, 2), (2, 5, 4), (3, 5, None), (None, 5, 1)], "a int, c int, b int")
+    got = {(r["column_a"], r["column_b"]): r["r"] for r in correlation_matrix(df, ["a", "c", "b"]).collect()}
+    assert got[("a", "c")] is None and got[("c", "c")] is None
+    assert got[("a", "a")] == 1.0
+    assert abs(got[("a", "b")] - 1.0) < 1e-12
