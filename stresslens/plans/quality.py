@@ -141,12 +141,16 @@ def prepare_survey_to(spark: SparkSession, folder: str, out_dir: str) -> DataFra
     responses, ranges = survey_inputs(spark, folder)
     cols = answer_columns(responses, ranges)
     write_parquet(validation.validation_report(responses, ranges, cols), f"{out_dir}/validation")
-    prepared = prepare(responses, ranges)
+    # Kept for the write and the check; a lost block is recomputed from the input.
+    prepared = prepare(responses, ranges).persist()
     csv_path = f"{out_dir}/prepared"
-    write_csv(prepared, csv_path)
-    back = read_csv_back(spark, csv_path, PREPARED_SCHEMA)
-    if not same_rows(prepared, back):
-        raise RuntimeError(f"the CSV written to {csv_path} does not read back as the prepared survey")
+    try:
+        write_csv(prepared, csv_path)
+        back = read_csv_back(spark, csv_path, PREPARED_SCHEMA)
+        if not same_rows(prepared, back):
+            raise RuntimeError(f"the CSV written to {csv_path} does not read back as the prepared survey")
+    finally:
+        prepared.unpersist()
     return back
 
 

@@ -20,7 +20,7 @@ from stresslens.functions.parsing import PLAIN_INTEGER
 from stresslens.functions.text import split_fields, strip_line_end
 from stresslens.recipes import SURVEY_COLUMNS
 from stresslens.session import new_run_dir
-from stresslens.sources.sinks import write_parquet
+from stresslens.sources.sinks import read_part, write_split
 from stresslens.sources.tables import read_table
 
 _KEYS = ["line_id", "file_name", "line_no"]
@@ -85,11 +85,17 @@ def upload_counts(lines: DataFrame, n_fields: int = len(SURVEY_COLUMNS)) -> Data
 
 
 def load_survey_lines_to(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Write typed rows (``rows``) and the quarantine (``rejects``) under ``out_dir``; return the rows."""
+    """Classify the upload lines in one pass and write them under ``out_dir/lines`` split by
+    outcome (``rows``, ``rejects``, ``headers``); return the typed rows.
+
+    One scan, one header join and one write produce both the typed table and the
+    quarantine of rejected lines with their field counts.
+    """
     classified = classify_lines(read_table(spark, folder, "survey_lines"))
-    write_parquet(rejected_lines(classified), f"{out_dir}/rejects")
-    write_parquet(accepted_rows(classified), f"{out_dir}/rows")
-    return spark.read.parquet(f"{out_dir}/rows")
+    outcome = F.when(F.col("accepted"), F.lit("rows")).when(F.col("is_header"), F.lit("headers")).otherwise(
+        F.lit("rejects"))
+    schema = write_split(classified.withColumn("outcome", outcome), f"{out_dir}/lines", "outcome")
+    return read_part(spark, f"{out_dir}/lines", schema, "outcome", "rows").select(*_KEYS, *SURVEY_COLUMNS)
 
 
 def load_survey_lines(spark: SparkSession, folder: str) -> DataFrame:

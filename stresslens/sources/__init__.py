@@ -1,6 +1,14 @@
 """Sources and sinks: Parquet tables, text, CSV, literal rows, SQL views and writers."""
 
-from stresslens.sources.sinks import fingerprint, read_csv_back, same_rows, write_csv, write_parquet
+from stresslens.sources.sinks import (
+    fingerprint,
+    read_csv_back,
+    read_part,
+    same_rows,
+    write_csv,
+    write_parquet,
+    write_split,
+)
 from stresslens.sources.tables import from_rows, read_csv, read_lines, read_table, run_sql
 
 __all__ = [
@@ -9,9 +17,11 @@ __all__ = [
     "read_csv",
     "read_csv_back",
     "read_lines",
+    "read_part",
     "read_table",
     "run_sql",
     "same_rows",
     "write_csv",
     "write_parquet",
+    "write_split",
 ]

@@ -22,6 +22,21 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_split(df: DataFrame, path: str, by: str) -> StructType:
+    """Write ``df`` as Parquet under ``path`` split into one folder per value of ``by``.
+
+    One pass over the data produces every part.  Returns the schema to read parts back with
+    :func:`read_part`, which also works for parts that received no rows.
+    """
+    df.write.mode("overwrite").partitionBy(by).parquet(path)
+    return StructType([f for f in df.schema.fields if f.name != by] + [df.schema[by]])
+
+
+def read_part(spark: SparkSession, path: str, schema: StructType, by: str, value: str) -> DataFrame:
+    """The rows of one part written by :func:`write_split` (only that part's files are read)."""
+    return spark.read.schema(schema).parquet(path).filter(F.col(by) == F.lit(value)).drop(by)
+
+
 def fingerprint(df: DataFrame) -> DataFrame:
     """One row: the row count and an order-free checksum of all rows.
 
