@@ -36,10 +36,16 @@ def codebook_ranges(codebook: DataFrame) -> dict[str, tuple[int, int]]:
     return {r["column_name"]: (int(r["min_value"]), int(r["max_value"])) for r in rows}
 
 
-def survey_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
-    """The raw responses table (spread over the cores if it arrives in fewer parts) and the
-    codebook ranges from ``folder``."""
-    responses = spread(read_table(spark, folder, "survey_responses"))
+def survey_inputs(spark: SparkSession, folder: str, spread_rows: bool = False
+                  ) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+    """The raw responses table and the codebook ranges from ``folder``.
+
+    ``spread_rows`` spreads a table that arrives in fewer parts than there are cores, for
+    jobs that parse every cell of every row.
+    """
+    responses = read_table(spark, folder, "survey_responses")
+    if spread_rows:
+        responses = spread(responses)
     return responses, codebook_ranges(read_table(spark, folder, "survey_codebook"))
 
 

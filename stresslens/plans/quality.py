@@ -47,7 +47,7 @@ def survey_head(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def _describe(spark: SparkSession, folder: str, exact: bool) -> DataFrame:
-    responses, ranges = survey_inputs(spark, folder)
+    responses, ranges = survey_inputs(spark, folder, spread_rows=True)
     cols = answer_columns(responses, ranges)
     return profile.describe(valid_answers(responses, ranges), cols, exact=exact)
 
@@ -64,7 +64,7 @@ def survey_describe_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def survey_histogram(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
     """Equal-width bins of each column's valid raw answers, empty bins included."""
-    responses, ranges = survey_inputs(spark, folder)
+    responses, ranges = survey_inputs(spark, folder, spread_rows=True)
     valid = valid_answers(responses, ranges)
     cols = answer_columns(responses, ranges)
     return profile.histogram(valid, fit_ranges(valid, cols), bins)
@@ -97,13 +97,13 @@ def correlated_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Pass or fail with offending cell counts for the non-numeric, out-of-range and missing checks."""
-    responses, ranges = survey_inputs(spark, folder)
+    responses, ranges = survey_inputs(spark, folder, spread_rows=True)
     return validation.validation_report(responses, ranges, answer_columns(responses, ranges))
 
 
 def invalid_survey_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every answer cell that is not valid, with its row, column, raw text and reason."""
-    responses, ranges = survey_inputs(spark, folder)
+    responses, ranges = survey_inputs(spark, folder, spread_rows=True)
     return validation.invalid_cells(responses, RESPONSE_KEY, ranges, answer_columns(responses, ranges))
 
 
@@ -138,7 +138,7 @@ def prepare_survey_to(spark: SparkSession, folder: str, out_dir: str) -> DataFra
     Writes ``validation`` (Parquet) and ``prepared`` (CSV with a header), then reads the CSV
     back with its schema and checks it holds exactly the prepared rows.
     """
-    responses, ranges = survey_inputs(spark, folder)
+    responses, ranges = survey_inputs(spark, folder, spread_rows=True)
     cols = answer_columns(responses, ranges)
     write_parquet(validation.validation_report(responses, ranges, cols), f"{out_dir}/validation")
     # Kept for the write and the check; a lost block is recomputed from the input.
