@@ -7,8 +7,7 @@ into exactly 21 integer fields.
 Plans: per-file headers are a partial-then-final aggregate (one row per file), joined
 back on ``file_name``.  Adaptive execution broadcasts the header table when its measured
 size is small and otherwise splits a hot file's partition across tasks (skew join).  The
-per-file counts need no join at all: lines are grouped by (file, text) first, which is
-exactly what decides header-ness.
+per-file counts sum the line flags with partial aggregation.
 """
 
 from __future__ import annotations
@@ -63,17 +62,18 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.filter(~F.col("is_header") & ~F.col("accepted")).select(*_KEYS, "value", "field_count")
 
 
-def upload_counts(lines: DataFrame, n_fields: int = len(SURVEY_COLUMNS)) -> DataFrame:
-    """Per file: total, header, accepted and rejected line counts."""
-    by_text = lines.groupBy("file_name", "value").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.col("line_no") == 1).alias("is_header"),
-    )
-    accepted = _accepted(_fields(F.col("value")), n_fields)
-    per_file = by_text.groupBy("file_name").agg(
-        F.sum("n").alias("total_lines"),
-        F.sum(F.when(F.col("is_header"), F.col("n")).otherwise(0)).alias("header_lines"),
-        F.sum(F.when(~F.col("is_header") & accepted, F.col("n")).otherwise(0)).alias("data_lines"),
+def upload_counts(lines: DataFrame, columns: tuple[str, ...] = SURVEY_COLUMNS) -> DataFrame:
+    """Per file: total, header, accepted and rejected line counts.
+
+    Lines are classified exactly as for ingest (header join, then parsing), and the flags
+    are summed per file with partial aggregation, so only one small row per file and task
+    reaches the shuffle.
+    """
+    c = classify_lines(lines, columns)
+    per_file = c.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("total_lines"),
+        F.count_if(F.col("is_header")).alias("header_lines"),
+        F.count_if(F.col("accepted")).alias("data_lines"),
     )
     return per_file.select(
         "file_name",
