@@ -234,7 +234,10 @@ DUPLICATE_COUNT_SQL = f"""
 SELECT CAST((SELECT count(*) FROM survey_responses) - (SELECT count(*) FROM (SELECT DISTINCT {_COLS} FROM survey_responses)) AS BIGINT) AS duplicate_answers,
        CAST((SELECT count(*) FROM survey_responses) - (SELECT count(*) FROM (SELECT DISTINCT * FROM survey_responses)) AS BIGINT) AS duplicate_rows
 """
-SURVEY_HEAD_SQL = "SELECT * FROM survey_responses ORDER BY response_id LIMIT 5"
+SURVEY_HEAD_SQL = """
+SELECT * REPLACE (timezone('UTC', submitted_at) AS submitted_at, timezone('UTC', received_at) AS received_at)
+FROM survey_responses ORDER BY response_id LIMIT 5
+"""
 PREPARE_SURVEY_SQL = PREPARED_SURVEY_SQL + "SELECT * FROM prepared"
 _PAIRS = PREPARED_SURVEY_SQL + f"""
 , plong AS (SELECT unnest([{_NAMES}]) AS column_name, unnest([{_COLS}]) AS v, unnest(range(21)) AS position,

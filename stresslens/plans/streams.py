@@ -73,7 +73,8 @@ def stream_lines_to_table(spark: SparkSession, folder: str) -> DataFrame:
 def _window_counts_sql(seconds: int) -> str:
     from stresslens.plans.words import TOKENS_SQL
     return TOKENS_SQL + f"""
-SELECT to_timestamp(floor(epoch_us(arrived_at) / {seconds * 1_000_000}) * {seconds}) AS batch_start, word,
+SELECT make_timestamp(CAST(floor(epoch_us(arrived_at) / {seconds * 1_000_000}) * {seconds * 1_000_000} AS BIGINT))
+         AS batch_start, word,
        CAST(count(*) AS BIGINT) AS count
 FROM tokens GROUP BY ALL
 """
@@ -82,4 +83,4 @@ FROM tokens GROUP BY ALL
 FILE_STREAM_WORD_COUNT_SQL = _window_counts_sql(10)
 SOCKET_STREAM_WORD_COUNT_SQL = _window_counts_sql(5)
 FILE_STREAM_RESTART_SQL = FILE_STREAM_WORD_COUNT_SQL
-STREAM_LINES_TO_TABLE_SQL = "SELECT line_id, file_name, arrived_at, value FROM feed_lines"
+STREAM_LINES_TO_TABLE_SQL = "SELECT line_id, file_name, timezone('UTC', arrived_at) AS arrived_at, value FROM feed_lines"
