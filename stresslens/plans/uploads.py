@@ -35,8 +35,12 @@ def _accepted(fields: F.Column, n: int) -> F.Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its line-1 text."""
-    return lines.groupBy("file_name").agg(F.max(F.when(F.col("line_no") == 1, F.col("value"))).alias("_header"))
+    """One row per file: its line-1 text.
+
+    Lines other than line 1 are dropped before grouping, so the aggregate (a sort-based one,
+    as its buffer is a string) only ever sees about one row per file.
+    """
+    return lines.filter(F.col("line_no") == 1).groupBy("file_name").agg(F.max("value").alias("_header"))
 
 
 def classify_lines(lines: DataFrame, columns: tuple[str, ...] = SURVEY_COLUMNS) -> DataFrame:
