@@ -70,3 +70,19 @@ def test_socket_source_schema(spark):
     df = socket_stream(spark, "localhost", 9)
     assert df.isStreaming
     assert [f.name for f in df.schema.fields] == ["arrived_at", "value"]
+
+
+def test_text_folder_stream_counts_by_file_time(spark):
+    """Plain text drops: each file's modification time is its arrival time."""
+    from stresslens.streaming.sources import text_folder_stream
+
+    folder = tempfile.mkdtemp(prefix="drops-", dir="/tmp")
+    for name, text, mtime in [("a.txt", "x y x\n", 1_772_409_601), ("b.txt", "x\n", 1_772_409_612)]:
+        path = os.path.join(folder, name)
+        with open(path, "w") as f:
+            f.write(text)
+        os.utime(path, (mtime, mtime))
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run_once(windowed_word_counts(text_folder_stream(spark, folder), "10 seconds"), run + "/sink", run + "/ck")
+    got = {(int(r["batch_start"].timestamp()) % 60, r["word"]): r["count"] for r in final_counts(spark, run + "/sink").collect()}
+    assert got == {(0, "x"): 2, (0, "y"): 1, (10, "x"): 1}
