@@ -317,7 +317,7 @@ def stress_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB dialect) --------------------------------------------------
+# ---- Expected-result SQL (DuckDB dialect) --------------------------------------------
 
 _P = PREPARED_SURVEY_SQL
 _VULNERABLE = "coalesce(stress_level, 0) = 2 AND coalesce(social_support, 1.0) < 0.5"

@@ -40,7 +40,7 @@ def failed_students(spark: SparkSession, folder: str) -> DataFrame:
     return cohort(_grades(spark, folder), F.col("isPass") == F.lit(False))
 
 
-# ---- Reference SQL (DuckDB dialect) --------------------------------------------------
+# ---- Expected-result SQL (DuckDB dialect) --------------------------------------------
 
 GRADE_MEANS_BY_OUTCOME_SQL = """
 SELECT avg(TotalGrades) FILTER (WHERE isPass = false) AS Avg_Failed,

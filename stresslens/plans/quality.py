@@ -159,7 +159,7 @@ def prepare_survey(spark: SparkSession, folder: str) -> DataFrame:
     return prepare_survey_to(spark, folder, new_run_dir(spark, "prepare_survey"))
 
 
-# ---- Reference SQL (DuckDB dialect) --------------------------------------------------
+# ---- Expected-result SQL (DuckDB dialect) --------------------------------------------
 
 _NAMES = ", ".join(f"'{c}'" for c in SURVEY_COLUMNS)
 _COLS = ", ".join(SURVEY_COLUMNS)

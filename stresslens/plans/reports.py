@@ -112,7 +112,7 @@ def report_sleep_quality(spark: SparkSession, folder: str) -> DataFrame:
     return banded_report(prepared_survey(spark, folder, _inputs(SLEEP_REPORT)), SLEEP_REPORT)
 
 
-# ---- Reference SQL (DuckDB dialect) stating what each report returns -----------------
+# ---- Expected-result SQL (DuckDB dialect) for each report ---------------------------
 
 def _band_sql(column: str, scale: Scale) -> str:
     parts = []

@@ -47,7 +47,7 @@ def late_submissions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB dialect) --------------------------------------------------
+# ---- Expected-result SQL (DuckDB dialect) --------------------------------------------
 
 _COMPLETE = " AND ".join(f"v.{c} IS NOT NULL" for c in SURVEY_COLUMNS)
 STRESS_BY_SCHOOL_SQL = PREPARED_SURVEY_SQL.split("bounds AS")[0].rstrip().rstrip(",").replace(

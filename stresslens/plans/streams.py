@@ -68,7 +68,7 @@ def stream_lines_to_table(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_lines(spark, feed_stream(spark, folder, FEED_TABLE), "stream_lines_to_table")
 
 
-# ---- Reference SQL (DuckDB dialect) --------------------------------------------------
+# ---- Expected-result SQL (DuckDB dialect) --------------------------------------------
 
 def _window_counts_sql(seconds: int) -> str:
     from stresslens.plans.words import TOKENS_SQL

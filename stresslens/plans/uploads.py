@@ -117,7 +117,7 @@ def survey_upload_counts(spark: SparkSession, folder: str) -> DataFrame:
     return upload_counts(read_table(spark, folder, "survey_lines"))
 
 
-# ---- Reference SQL (DuckDB dialect) --------------------------------------------------
+# ---- Expected-result SQL (DuckDB dialect) --------------------------------------------
 
 _INT = "regexp_full_match(trim(x, ' '), '-?[0-9]+') AND TRY_CAST(trim(x, ' ') AS INTEGER) IS NOT NULL"
 LINES_SQL = f"""WITH h AS (SELECT file_name, max(value) FILTER (WHERE line_no = 1) AS header FROM survey_lines GROUP BY 1),

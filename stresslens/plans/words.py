@@ -37,7 +37,7 @@ def word_totals(spark: SparkSession, folder: str) -> DataFrame:
     return word_counts(lines.select(F.explode(split_words("value")).alias("word")))
 
 
-# ---- Reference SQL (DuckDB dialect) --------------------------------------------------
+# ---- Expected-result SQL (DuckDB dialect) --------------------------------------------
 
 # Tokens: split on ' ', then drop trailing empty tokens (an all-space line has none, an
 # empty line keeps its one empty token).

@@ -1,4 +1,4 @@
-"""Survey cohort, group and top-k queries against their reference SQL."""
+"""Survey cohort, group and top-k queries against their expected-result SQL."""
 
 from __future__ import annotations
 

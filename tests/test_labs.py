@@ -1,4 +1,4 @@
-"""Film, grade, upload-line and word queries against their reference SQL, plus edge cases."""
+"""Film, grade, upload-line and word queries against their expected-result SQL, plus edge cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Profiling and validation queries against their reference SQL, plus properties."""
+"""Profiling and validation queries against their expected-result SQL, plus properties."""
 
 from __future__ import annotations
 

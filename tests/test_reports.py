@@ -1,4 +1,4 @@
-"""Banded reports against their reference SQL."""
+"""Banded reports against their expected-result SQL."""
 
 from __future__ import annotations
 

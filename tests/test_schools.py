@@ -1,4 +1,4 @@
-"""Per-school and per-day survey views against their reference SQL."""
+"""Per-school and per-day survey views against their expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Streaming jobs against their reference SQL, plus per-batch reset and restart checks."""
+"""Streaming jobs against their expected-result SQL, plus per-batch reset and restart checks."""
 
 from __future__ import annotations
 
