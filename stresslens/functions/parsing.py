@@ -93,7 +93,7 @@ def cell_reason(c: Column | str, lo: int | Column, hi: int | Column) -> Column:
     hi_c = hi if isinstance(hi, Column) else F.lit(hi)
     return (
         F.when(is_missing_text(c), F.lit("missing"))
-        .when(~is_plain_decimal(c), F.lit("non_numeric"))
+        .when(v.isNull(), F.lit("non_numeric"))
         .when(v != F.floor(v), F.lit("not_whole"))
         .when((v < lo_c) | (v > hi_c), F.lit("out_of_range"))
     )

@@ -20,11 +20,12 @@ CHECKS = ("non_numeric", "out_of_range", "missing")
 
 
 def _cell_flags(c: str, lo: int, hi: int) -> dict[str, Column]:
+    # ``v`` is NULL exactly when the text is not a plain decimal, so one parse serves all checks.
     v = parse_decimal(c)
     missing = is_missing_text(c)
     return {
         "missing": missing,
-        "non_numeric": ~missing & ~is_plain_decimal(c),
+        "non_numeric": ~missing & v.isNull(),
         "out_of_range": F.coalesce((v < F.lit(lo)) | (v > F.lit(hi)), F.lit(False)),
     }
 
