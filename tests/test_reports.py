@@ -20,3 +20,13 @@ CASES = [
 def test_report_matches_sql(spark, sf001, query, sql):
     got = [tuple(r) for r in query(spark, sf001).collect()]
     same_rows(got, duck(sql, sf001), ordered=True)
+
+
+def test_report_survives_repartitioning(spark, sf001):
+    from stresslens.plans.prepared import prepare, survey_inputs
+
+    responses, ranges = survey_inputs(spark, sf001)
+    a = [tuple(r) for r in reports.banded_report(prepare(responses, ranges), reports.SUPPORT_REPORT).collect()]
+    b = [tuple(r) for r in reports.banded_report(
+        prepare(responses.repartition(7, "school_id"), ranges), reports.SUPPORT_REPORT).collect()]
+    same_rows(a, b, ordered=True)

@@ -86,3 +86,15 @@ def test_text_folder_stream_counts_by_file_time(spark):
     run_once(windowed_word_counts(text_folder_stream(spark, folder), "10 seconds"), run + "/sink", run + "/ck")
     got = {(int(r["batch_start"].timestamp()) % 60, r["word"]): r["count"] for r in final_counts(spark, run + "/sink").collect()}
     assert got == {(0, "x"): 2, (0, "y"): 1, (10, "x"): 1}
+
+
+def test_console_sink_runs_each_batch(spark, sf0001):
+    from stresslens.streaming.word_count import start_console
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = feed_stream(spark, sf0001, "feed_lines.parquet")
+    q = start_console(windowed_word_counts(src, "10 seconds"), None, num_rows=3, checkpoint_dir=run + "/ck")
+    q.awaitTermination()
+    assert q.exception() is None
+    assert sum(p["numInputRows"] for p in q.recentProgress) == spark.read.parquet(
+        os.path.join(sf0001, "feed_lines.parquet")).count()
