@@ -93,9 +93,16 @@ def prepare(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], formula
 
 
 def prepared_survey(spark: SparkSession, folder: str, columns: Iterable[str] | None = None,
-                    keep: Iterable[str] = (), raw_prefix: str | None = None) -> DataFrame:
-    """The prepared survey of the tables in ``folder`` (all answers, or just ``columns``)."""
-    responses, ranges = survey_inputs(spark, folder)
+                    keep: Iterable[str] = (), raw_prefix: str | None = None,
+                    spread_rows: bool | None = None) -> DataFrame:
+    """The prepared survey of the tables in ``folder`` (all answers, or just ``columns``).
+
+    Rows are spread over the cores before parsing when all answers are prepared, unless
+    ``spread_rows`` says otherwise.
+    """
+    if spread_rows is None:
+        spread_rows = columns is None
+    responses, ranges = survey_inputs(spark, folder, spread_rows=spread_rows)
     return prepare(responses, ranges, keep=keep, raw_prefix=raw_prefix, columns=columns)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from stresslens.operators import correlation, profile, validation
+from stresslens.operators.partitioning import spread
 from stresslens.operators.ranking import head
 from stresslens.operators.scaling import fit_ranges
 from stresslens.plans.prepared import (
@@ -22,8 +23,9 @@ from stresslens.sources.sinks import read_csv_back, same_rows, write_csv, write_
 from stresslens.sources.tables import read_table
 
 
-def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "survey_responses")
+def _raw(spark: SparkSession, folder: str, spread_rows: bool = False) -> DataFrame:
+    raw = read_table(spark, folder, "survey_responses")
+    return spread(raw) if spread_rows else raw
 
 
 def _answers(df: DataFrame) -> list[str]:
@@ -81,14 +83,14 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     Min-max scaling does not change r, so it is computed exactly on the valid whole-number
     answers.
     """
-    responses, ranges = survey_inputs(spark, folder)
+    responses, ranges = survey_inputs(spark, folder, spread_rows=True)
     cols = answer_columns(responses, ranges)
     return correlation.correlation_matrix(valid_answers(responses, ranges), cols, integers=True)
 
 
 def correlated_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of distinct answer columns with abs(r) above 0.80, later column first."""
-    responses, ranges = survey_inputs(spark, folder)
+    responses, ranges = survey_inputs(spark, folder, spread_rows=True)
     cols = answer_columns(responses, ranges)
     matrix = correlation.correlation_matrix(valid_answers(responses, ranges), cols, integers=True)
     return correlation.correlated_pairs(matrix, cols, CORRELATION_THRESHOLD)
@@ -108,20 +110,20 @@ def invalid_survey_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_non_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct non-numeric raw values per answer column with their counts."""
-    raw = _raw(spark, folder)
+    raw = _raw(spark, folder, spread_rows=True)
     return validation.non_numeric_values(raw, _answers(raw))
 
 
 def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct out-of-range numeric values per column, plus missing cells, against the codebook."""
-    raw = _raw(spark, folder)
+    raw = _raw(spark, folder, spread_rows=True)
     ranges = codebook_ranges(read_table(spark, folder, "survey_codebook"))
     return validation.out_of_range_values(raw, ranges, _answers(raw))
 
 
 def check_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells per answer column after numeric coercion, for columns that have any."""
-    raw = _raw(spark, folder)
+    raw = _raw(spark, folder, spread_rows=True)
     return validation.missing_counts(raw, _answers(raw))
 
 
