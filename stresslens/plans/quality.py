@@ -136,22 +136,21 @@ PREPARED_SCHEMA = StructType(
 def prepare_survey_to(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Validate, prepare and write the survey under ``out_dir``; return the table read back.
 
-    Writes ``validation`` (Parquet) and ``prepared`` (CSV with a header), then reads the CSV
-    back with its schema and checks it holds exactly the prepared rows.
+    Writes ``validation`` (the three-check report), ``prepared_rows`` (Parquet, which cuts
+    the parsing lineage) and ``prepared`` (CSV with a header, written from the Parquet
+    copy), then reads the CSV back with its schema and checks that it holds exactly the
+    prepared rows.
     """
     responses, ranges = survey_inputs(spark, folder, spread_rows=True)
     cols = answer_columns(responses, ranges)
     write_parquet(validation.validation_report(responses, ranges, cols), f"{out_dir}/validation")
-    # Kept for the write and the check; a lost block is recomputed from the input.
-    prepared = prepare(responses, ranges).persist()
+    write_parquet(prepare(responses, ranges), f"{out_dir}/prepared_rows")
+    prepared = spark.read.schema(PREPARED_SCHEMA).parquet(f"{out_dir}/prepared_rows")
     csv_path = f"{out_dir}/prepared"
-    try:
-        write_csv(prepared, csv_path)
-        back = read_csv_back(spark, csv_path, PREPARED_SCHEMA)
-        if not same_rows(prepared, back):
-            raise RuntimeError(f"the CSV written to {csv_path} does not read back as the prepared survey")
-    finally:
-        prepared.unpersist()
+    write_csv(prepared, csv_path)
+    back = read_csv_back(spark, csv_path, PREPARED_SCHEMA)
+    if not same_rows(prepared, back):
+        raise RuntimeError(f"the CSV written to {csv_path} does not read back as the prepared survey")
     return back
 
 
