@@ -10,8 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stresslens.recipes import FILE_STREAM_INTERVAL, SOCKET_STREAM_INTERVAL
 from stresslens.session import new_run_dir
-from stresslens.streaming.sources import FEED_SCHEMA, feed_stream
-from stresslens.streaming.word_count import final_counts, run_interrupted, run_once, windowed_word_counts
+from pyspark.sql.streaming import StreamingQuery
+
+from stresslens.streaming.sources import FEED_SCHEMA, feed_stream, socket_stream
+from stresslens.streaming.word_count import (
+    final_counts,
+    run_interrupted,
+    run_once,
+    start_to_parquet,
+    windowed_word_counts,
+)
 
 FEED_TABLE = "feed_lines.parquet"
 
@@ -51,6 +59,17 @@ def restarted_word_count(spark: SparkSession, source_folder: str, pattern: str,
     return final_counts(spark, sink)
 
 
+def start_socket_word_count(spark: SparkSession, host: str, port: int, sink_dir: str, checkpoint_dir: str,
+                            interval: str = SOCKET_STREAM_INTERVAL) -> StreamingQuery:
+    """Count words per ``interval`` window of lines read from a TCP server, every ``interval``.
+
+    Lines are stamped with their micro-batch time on arrival, so each window's counts cover
+    the lines received in it.  Returns the running query; stop it with ``query.stop()``.
+    """
+    counts = windowed_word_counts(socket_stream(spark, host, port), interval)
+    return start_to_parquet(counts, sink_dir, checkpoint_dir, {"processingTime": interval})
+
+
 def file_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The folder word count stopped mid-stream and restarted from its checkpoint."""
     return restarted_word_count(spark, folder, FEED_TABLE, FILE_STREAM_INTERVAL)

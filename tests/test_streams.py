@@ -70,6 +70,9 @@ def test_socket_source_schema(spark):
     df = socket_stream(spark, "localhost", 9)
     assert df.isStreaming
     assert [f.name for f in df.schema.fields] == ["arrived_at", "value"]
+    counts = windowed_word_counts(df, "5 seconds")
+    assert counts.isStreaming
+    assert [f.name for f in counts.schema.fields] == ["_micro_batch", "batch_start", "word", "count"]
 
 
 def test_text_folder_stream_counts_by_file_time(spark):
