@@ -117,6 +117,33 @@ def survey_upload_counts(spark: SparkSession, folder: str) -> DataFrame:
     return upload_counts(read_table(spark, folder, "survey_lines"))
 
 
+def school_of_upload(file_name: F.Column) -> F.Column:
+    """The school code in an upload path ``uploads/school-<code>/...`` (NULL if absent)."""
+    code = F.regexp_extract(file_name, r"school-([0-9]+)/", 1)
+    return F.when(code != "", code.try_cast("bigint"))
+
+
+def upload_vs_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Per school: rows accepted from its CSV uploads against rows in the survey export.
+
+    Both sides are aggregated to one row per school first (partial aggregation, so a hot
+    school costs one row per task), then joined null-safely with a full outer join; the join
+    inputs are one row per school on each side.
+    """
+    rows = accepted_rows(classify_lines(read_table(spark, folder, "survey_lines")))
+    uploaded = rows.groupBy(school_of_upload(F.col("file_name")).alias("school_id")).agg(
+        F.count(F.lit(1)).alias("uploaded_rows"))
+    exported = read_table(spark, folder, "survey_responses").groupBy("school_id").agg(
+        F.count(F.lit(1)).alias("exported_rows"))
+    u, e = uploaded.alias("u"), exported.alias("e")
+    joined = u.join(e, F.col("u.school_id").eqNullSafe(F.col("e.school_id")), "full")
+    return joined.select(
+        F.coalesce(F.col("u.school_id"), F.col("e.school_id")).alias("school_id"),
+        F.coalesce(F.col("uploaded_rows"), F.lit(0)).cast("bigint").alias("uploaded_rows"),
+        F.coalesce(F.col("exported_rows"), F.lit(0)).cast("bigint").alias("exported_rows"),
+    )
+
+
 # ---- Expected-result SQL (DuckDB dialect) --------------------------------------------
 
 _INT = "regexp_full_match(trim(x, ' '), '-?[0-9]+') AND TRY_CAST(trim(x, ' ') AS INTEGER) IS NOT NULL"
@@ -138,3 +165,11 @@ SELECT file_name, CAST(count(*) AS BIGINT) AS total_lines, CAST(count(*) FILTER
        CAST(count(*) FILTER (WHERE NOT is_header AND NOT accepted) AS BIGINT) AS rejected_lines
 FROM k GROUP BY file_name
 """
+UPLOAD_VS_EXPORT_SQL = LINES_SQL + """
+, u AS (SELECT CAST(NULLIF(regexp_extract(file_name, 'school-([0-9]+)/', 1), '') AS BIGINT) AS school_id,
+               count(*) AS n FROM k WHERE accepted GROUP BY 1),
+e AS (SELECT school_id, count(*) AS n FROM survey_responses GROUP BY 1)
+SELECT coalesce(u.school_id, e.school_id) AS school_id, CAST(coalesce(u.n, 0) AS BIGINT) AS uploaded_rows,
+       CAST(coalesce(e.n, 0) AS BIGINT) AS exported_rows
+FROM u FULL OUTER JOIN e ON u.school_id IS NOT DISTINCT FROM e.school_id
+"""

@@ -24,6 +24,7 @@ CASES = [
     (uploads.load_survey_lines, uploads.LOAD_SURVEY_LINES_SQL, False),
     (uploads.survey_line_rejects, uploads.SURVEY_LINE_REJECTS_SQL, False),
     (uploads.survey_upload_counts, uploads.SURVEY_UPLOAD_COUNTS_SQL, False),
+    (uploads.upload_vs_export, uploads.UPLOAD_VS_EXPORT_SQL, False),
     (words.tokenize_lines, words.TOKENIZE_LINES_SQL, False),
     (words.word_totals, words.WORD_TOTALS_SQL, False),
 ]
