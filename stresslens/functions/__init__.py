@@ -20,12 +20,13 @@ from stresslens.functions.parsing import (
     trim_spaces,
     valid_whole,
 )
-from stresslens.functions.text import split_fields, split_words, strip_line_end, trim_all
+from stresslens.functions.text import fields_at, split_fields, split_words, strip_line_end, trim_all
 
 __all__ = [
     "band",
     "ceil_double",
     "cell_reason",
+    "fields_at",
     "format_fields",
     "is_missing_text",
     "is_plain_decimal",

@@ -34,6 +34,15 @@ def split_fields(c: Column | str, sep: str = ",") -> Column:
     return F.split(_col(c), _regex_literal(sep))
 
 
+def fields_at(arr: Column | str, positions: dict[str, int]) -> list[Column]:
+    """Named fields of a split line by 0-based position; -1 is the last field.
+
+    A position past the end gives NULL instead of failing the job.
+    """
+    a = _col(arr)
+    return [(F.try_element_at(a, F.lit(i + 1 if i >= 0 else i))).alias(name) for name, i in positions.items()]
+
+
 def trim_all(arr: Column | str) -> Column:
     """Trim spaces from every element of a string array."""
     return F.transform(_col(arr), lambda x: F.trim(x))

@@ -9,9 +9,10 @@ from stresslens.sources.sinks import (
     write_parquet,
     write_split,
 )
-from stresslens.sources.tables import from_rows, read_csv, read_lines, read_table, run_sql
+from stresslens.sources.tables import drop_header, from_rows, read_csv, read_lines, read_table, run_sql
 
 __all__ = [
+    "drop_header",
     "fingerprint",
     "from_rows",
     "read_csv",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -18,6 +19,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def drop_header(lines: DataFrame, header: str, column: str = "value") -> DataFrame:
+    """Drop every line equal to ``header``, wherever it repeats, not only the first line."""
+    return lines.filter(F.col(column) != F.lit(header))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              header: bool = True, infer: bool = False, strict: bool = False,
              trim: bool = False) -> DataFrame:

@@ -8,8 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from stresslens.functions import format_fields
+from stresslens.functions import fields_at, format_fields, split_fields, trim_all
 from stresslens.sources import (
+    drop_header,
     fingerprint,
     from_rows,
     read_csv,
@@ -76,3 +77,11 @@ def test_format_fields(spark):
     got = df.select(format_fields(["a", "b"], places=2, width=6, sep="|")).first()[0]
     assert got == "1.01  |2.00  "  # JVM formatting rounds the shortest decimal form half up
     assert df.select(format_fields([F.col("b")])).first()[0] == "2.00"
+
+
+def test_drop_header_and_fields_by_position(spark):
+    # Made-up CSV lines with the header repeated mid-file.
+    lines = spark.createDataFrame([("a,b,c",), ("1, 2,3",), ("a,b,c",), ("4,5",)], "value string")
+    body = drop_header(lines, "a,b,c")
+    got = body.select(*fields_at(trim_all(split_fields("value")), {"first": 0, "third": 2, "last": -1})).collect()
+    assert [tuple(r) for r in got] == [("1", "3", "3"), ("4", None, "5")]
