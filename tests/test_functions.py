@@ -138,3 +138,14 @@ def test_split_words_keeps_exact_tokens(spark):
     df = spark.createDataFrame([("ka Ka ka,",), ("café café",)], "value string")
     got = [r[0] for r in df.select(split_words("value")).collect()]
     assert got == [["ka", "Ka", "ka,"], ["café", "café"]]
+
+
+def test_spread_only_when_fewer_parts_than_cores(spark):
+    from stresslens.operators.partitioning import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores + 1)
+    assert spread(many) is many
+    assert sorted(r[0] for r in spread(one).collect()) == list(range(100))
