@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stresslens.recipes import FILE_STREAM_INTERVAL, SOCKET_STREAM_INTERVAL
+from stresslens.recipes import FILE_STREAM_INTERVAL, FILES_PER_TRIGGER, SOCKET_STREAM_INTERVAL
 from stresslens.session import new_run_dir
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,14 +33,14 @@ def stream_word_count(spark: SparkSession, source: DataFrame, interval: str, nam
 
 def file_stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per 10-second arrival window of the feed, read from its folder as a stream."""
-    return stream_word_count(spark, feed_stream(spark, folder, FEED_TABLE), FILE_STREAM_INTERVAL,
-                             "file_stream_word_count")
+    return stream_word_count(spark, feed_stream(spark, folder, FEED_TABLE, FILES_PER_TRIGGER),
+                             FILE_STREAM_INTERVAL, "file_stream_word_count")
 
 
 def socket_stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per 5-second window; the feed table stands in for lines from a socket."""
-    return stream_word_count(spark, feed_stream(spark, folder, FEED_TABLE), SOCKET_STREAM_INTERVAL,
-                             "socket_stream_word_count")
+    return stream_word_count(spark, feed_stream(spark, folder, FEED_TABLE, FILES_PER_TRIGGER),
+                             SOCKET_STREAM_INTERVAL, "socket_stream_word_count")
 
 
 def restarted_word_count(spark: SparkSession, source_folder: str, pattern: str, interval: str,
@@ -84,7 +84,7 @@ def ingest_lines(spark: SparkSession, source: DataFrame, name: str) -> DataFrame
 
 def stream_lines_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the feed folder ingested into a table, each delivered line once."""
-    return ingest_lines(spark, feed_stream(spark, folder, FEED_TABLE), "stream_lines_to_table")
+    return ingest_lines(spark, feed_stream(spark, folder, FEED_TABLE, FILES_PER_TRIGGER), "stream_lines_to_table")
 
 
 # ---- Expected-result SQL (DuckDB dialect) --------------------------------------------

@@ -148,6 +148,10 @@ FILM_YEAR_CUTOFF = 2000
 # Grade lab: records strictly above this total are listed.
 TOP_GRADE = 90.0
 
+# Most files one micro-batch of a folder stream takes, so a backlog is worked off in bounded
+# batches (and the word count's per-batch state stays bounded) instead of one huge batch.
+FILES_PER_TRIGGER = 1000
+
 # Batch intervals of the folder and socket word counts.
 FILE_STREAM_INTERVAL = "10 seconds"
 SOCKET_STREAM_INTERVAL = "5 seconds"
