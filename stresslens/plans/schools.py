@@ -61,6 +61,6 @@ LATE_SUBMISSIONS_SQL = f"""
 SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS submitted_on, CAST(count(*) AS BIGINT) AS responses,
        CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(submitted_at) > {LATE_AFTER_SECONDS * 1_000_000})
             AS BIGINT) AS late_responses,
-       max(epoch_us(received_at) - epoch_us(submitted_at)) / 3600000000.0 AS max_delay_hours
+       CAST(max(epoch_us(received_at) - epoch_us(submitted_at)) AS DOUBLE) / 3600000000.0::DOUBLE AS max_delay_hours
 FROM survey_responses GROUP BY 1
 """
