@@ -21,8 +21,9 @@ _WILD = "<*>"
 
 
 def _tokens(line: Column) -> Column:
-    """Tokens of a line; any token with a digit is a variable field."""
-    return F.split(F.trim(F.regexp_replace(F.regexp_replace(line, r"[ \t\x0B\f\r]+", " "), r"[^ ]*[0-9][^ ]*", _WILD)), " ")
+    """A line's tokens with one space between them; any token with a digit is a variable field."""
+    spaced = F.trim(F.regexp_replace(F.translate(line, "\t\x0b\x0c\r", "    "), "  +", " "))
+    return F.when(spaced.rlike("[0-9]"), F.regexp_replace(spaced, "[^ ]*[0-9][^ ]*", _WILD)).otherwise(spaced)
 
 
 def _kept(df: DataFrame, spark: SparkSession, where: str) -> DataFrame:
@@ -32,42 +33,40 @@ def _kept(df: DataFrame, spark: SparkSession, where: str) -> DataFrame:
     return spark.read.parquet(where)
 
 
-def recurring_lines(spark: SparkSession, documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``leaf`` and ``line`` (fingerprint of its tokens) of every line whose template recurs."""
-    where = new_run_dir(spark, "line-dedup")
-    lines = line_table(documents)
-    in_document = lines.select("leaf", "document").distinct()
-    leaves = _kept(in_document.groupBy("leaf").count().filter(F.col("count") >= min_documents).select("leaf"),
-                   spark, f"{where}/leaves")
-    found = lines.join(leaves, "leaf").groupBy("leaf", "line") \
-        .agg(F.count_distinct("document").alias("documents"), F.first("tokens").alias("tokens"))
-    found = _kept(found, spark, f"{where}/lines")
-
-    tokens = found.select("leaf", "line", "documents", F.posexplode("tokens").alias("at", "token"))
-    support = tokens.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("support"))
-    in_leaf = found.groupBy("leaf").agg(F.sum("documents").alias("in_leaf"))
-    field = (F.col("support") < min_documents) | (F.col("support") < FIELD_SHARE * F.col("in_leaf")) | (F.col("token") == _WILD)
-    parsed = tokens.join(support, ["leaf", "at", "token"]).join(in_leaf, "leaf") \
-        .withColumn("part", F.when(field, _WILD).otherwise(F.col("token"))) \
-        .groupBy("leaf", "line", "documents").agg(
-            F.xxhash64(F.sort_array(F.collect_list(F.struct("at", "part")))).alias("template"),
-            F.avg((F.col("part") != _WILD).cast("int")).alias("fixed"))
-    common = parsed.filter("fixed >= 0.5").groupBy("leaf", "template") \
-        .agg(F.sum("documents").alias("total")).filter(F.col("total") >= min_documents)
-    by_template = parsed.filter("fixed >= 0.5").join(common, ["leaf", "template"]).select("leaf", "line")
-    verbatim = found.filter(F.col("documents") >= min_documents).select("leaf", "line")
-    return _kept(by_template.unionByName(verbatim).distinct(), spark, f"{where}/recurring")
-
-
-def line_table(documents: DataFrame) -> DataFrame:
+def parse_lines(documents: DataFrame) -> DataFrame:
     """Every line that is not blank: its document, place, leaf of the tree, fingerprint and tokens."""
     return documents.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("at", "raw")) \
-        .filter(F.col("raw").rlike(r"[^ \t\x0B\f\r]")) \
-        .select("document", "at", _tokens(F.col("raw")).alias("tokens")) \
-        .select("document", "at", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)).alias("leaf"),
+        .select("document", "at", _tokens(F.col("raw")).alias("tokens")).filter(F.col("tokens") != "") \
+        .withColumn("split", F.split("tokens", " ")) \
+        .select("document", "at", F.xxhash64(F.size("split"), F.slice("split", 1, DEPTH)).alias("leaf"),
                 F.xxhash64("tokens").alias("line"), "tokens")
 
 
+def recurring_lines(lines: DataFrame, spark: SparkSession, where: str, min_documents: int) -> DataFrame:
+    """``leaf`` and ``line`` of all lines whose template is found in ``min_documents`` documents."""
+    counts = lines.groupBy("leaf", "line").agg(F.count_distinct("document").alias("documents"),
+                                               F.min(F.struct("document", "at")).alias("seen"))
+    counts = _kept(counts, spark, f"{where}/counts")
+    leaves = _kept(counts.groupBy("leaf").agg(F.sum("documents").alias("in_leaf"))
+                   .filter(F.col("in_leaf") >= min_documents), spark, f"{where}/leaves")
+    found = _kept(counts.join(leaves, "leaf").select("leaf", "line", "documents", "in_leaf", "seen.*"), spark, f"{where}/found")
+
+    tokens = lines.select("document", "at", "tokens").join(found, ["document", "at"]) \
+        .select("leaf", "line", "documents", "in_leaf", F.posexplode(F.split("tokens", " ")).alias("at", "token"))
+    tokens = _kept(tokens, spark, f"{where}/tokens")
+    support = tokens.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("support")) \
+        .filter((F.col("support") >= min_documents) & (F.col("token") != _WILD))
+    fixed = F.coalesce(F.col("support") >= FIELD_SHARE * F.col("in_leaf"), F.lit(False))
+    templates = tokens.join(support, ["leaf", "at", "token"], "left") \
+        .groupBy("leaf", "line", "documents").agg(
+            F.xxhash64(F.sort_array(F.collect_list(F.when(fixed, F.struct("at", "token"))))).alias("template"),
+            F.avg(fixed.cast("int")).alias("fixed")).filter("fixed >= 0.5")
+    common = templates.groupBy("leaf", "template").agg(F.sum("documents").alias("total")).filter(F.col("total") >= min_documents)
+    by_template = templates.join(common, ["leaf", "template"]).select("leaf", "line")
+    verbatim = found.filter(F.col("documents") >= min_documents).select("leaf", "line")
+    return _kept(by_template.union(verbatim).distinct(), spark, f"{where}/recurring")
+
+
 def _document() -> Column:
     """Tells rows apart by doc_id and text, so a repeated doc_id cannot mix two texts."""
     return F.xxhash64("doc_id", "text")
@@ -81,8 +80,10 @@ def drop_recurring_lines(spark: SparkSession, documents: DataFrame, min_document
     than a text with boilerplate; it is left whole for document-level deduplication.  NULL
     texts stay NULL.  Repeated rows are treated alike and all stay.
     """
-    recurring = recurring_lines(spark, documents, min_documents)
-    cuts = line_table(documents).select("document", "at", "leaf", "line").join(recurring, ["leaf", "line"]) \
+    where = new_run_dir(spark, "line-dedup")
+    lines = _kept(parse_lines(documents), spark, f"{where}/parsed")
+    recurring = recurring_lines(lines, spark, where, min_documents)
+    cuts = lines.select("document", "at", "leaf", "line").join(recurring, ["leaf", "line"]) \
         .groupBy("document").agg(F.collect_set("at").alias("cuts"))
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(F.col("__row.cuts"), i)), "\n")

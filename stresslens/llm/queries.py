@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stresslens.llm.decontamination import find_leaks
+from stresslens.llm.jaccard_join import similar_groups
 from stresslens.llm.line_dedup import drop_recurring_lines
 from stresslens.llm.packed_ids import document_digests, write_packed_ids
 from stresslens.llm.packing import pack_documents
 from stresslens.llm.page_text import extract_pages
 from stresslens.llm.quality_classifier import score_quality, train_quality_model
 from stresslens.llm.quality_rules import apply_rules, train_line_model
+from stresslens.llm.repeated_spans import cut_repeats
 from stresslens.llm.token_counts import count_tokens, piece_model_path
 from stresslens.llm.tokenizing import tokenizer_path
 from stresslens.session import new_run_dir
@@ -60,6 +62,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that also start earlier."""
+    return cut_repeats(spark, read_table(spark, folder, "documents")) \
+        .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word n-grams."""
+    return similar_groups(spark, read_table(spark, folder, "documents"), words=3, percent=90)
+
+
 def store_packed_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids bit-packed, read them back and report where each lies."""
     path = new_run_dir(spark, "packed-ids")
