@@ -170,3 +170,15 @@ def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores.astype(np.float64))], ["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, score double")
+
+
+def keep_good_texts(documents: DataFrame, model: QualityModel | None, least: float) -> DataFrame:
+    """The documents that score ``least`` or more, with all their columns; all, without a model."""
+    if model is None:
+        return documents
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in slices(batches, "text"):
+            yield rows.filter(pa.array(model.scores(texts) >= least))
+
+    return documents.mapInArrow(keep, documents.schema)
