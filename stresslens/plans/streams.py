@@ -21,7 +21,9 @@ from stresslens.streaming.word_count import (
     windowed_word_counts,
 )
 
-FEED_TABLE = "feed_lines.parquet"
+
+def _feed(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    return feed_stream(spark, f"{folder.rstrip('/')}/feed_lines.parquet", max_files_per_trigger)
 
 
 def stream_word_count(spark: SparkSession, source: DataFrame, interval: str, name: str) -> DataFrame:
@@ -33,26 +35,24 @@ def stream_word_count(spark: SparkSession, source: DataFrame, interval: str, nam
 
 def file_stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per 10-second arrival window of the feed, read from its folder as a stream."""
-    return stream_word_count(spark, feed_stream(spark, folder, FEED_TABLE, FILES_PER_TRIGGER),
+    return stream_word_count(spark, _feed(spark, folder),
                              FILE_STREAM_INTERVAL, "file_stream_word_count")
 
 
 def socket_stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per 5-second window; the feed table stands in for lines from a socket."""
-    return stream_word_count(spark, feed_stream(spark, folder, FEED_TABLE, FILES_PER_TRIGGER),
+    return stream_word_count(spark, _feed(spark, folder),
                              SOCKET_STREAM_INTERVAL, "socket_stream_word_count")
 
 
-def restarted_word_count(spark: SparkSession, source_folder: str, pattern: str, interval: str,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+def restarted_word_count(spark: SparkSession, folder: str, interval: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stop the folder word count after its first micro-batch, restart it from the checkpoint,
     finish, and return the final counts (equal to an uninterrupted run)."""
     run = new_run_dir(spark, "file_stream_restart")
     sink, checkpoint = f"{run}/sink", f"{run}/checkpoint"
 
     def counts() -> DataFrame:
-        src = feed_stream(spark, source_folder, pattern, max_files_per_trigger)
-        return windowed_word_counts(src, interval)
+        return windowed_word_counts(_feed(spark, folder, max_files_per_trigger), interval)
 
     run_interrupted(counts(), sink, checkpoint, after_batches=1)
     run_once(counts(), sink, checkpoint)
@@ -72,7 +72,7 @@ def start_socket_word_count(spark: SparkSession, host: str, port: int, sink_dir:
 
 def file_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The folder word count stopped mid-stream and restarted from its checkpoint."""
-    return restarted_word_count(spark, folder, FEED_TABLE, FILE_STREAM_INTERVAL)
+    return restarted_word_count(spark, folder, FILE_STREAM_INTERVAL)
 
 
 def ingest_lines(spark: SparkSession, source: DataFrame, name: str) -> DataFrame:
@@ -84,7 +84,7 @@ def ingest_lines(spark: SparkSession, source: DataFrame, name: str) -> DataFrame
 
 def stream_lines_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the feed folder ingested into a table, each delivered line once."""
-    return ingest_lines(spark, feed_stream(spark, folder, FEED_TABLE, FILES_PER_TRIGGER), "stream_lines_to_table")
+    return ingest_lines(spark, _feed(spark, folder), "stream_lines_to_table")
 
 
 # ---- Expected-result SQL (DuckDB dialect) --------------------------------------------

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import duck, same_rows
 from stresslens.plans import streams
 from stresslens.streaming.sources import FEED_SCHEMA, feed_stream, socket_stream
-from stresslens.streaming.word_count import final_counts, run_once, windowed_word_counts
+from stresslens.streaming.word_count import final_counts, run_interrupted, run_once, windowed_word_counts
 
 CASES = [
     (streams.file_stream_word_count, streams.FILE_STREAM_WORD_COUNT_SQL),
@@ -66,13 +66,31 @@ def test_restart_with_new_files_counts_once(spark, sf0001):
     same_rows(got, duck(streams.FILE_STREAM_WORD_COUNT_SQL, sf0001))
 
 
+def test_folder_tables_and_a_stop_after_the_first_batch(spark, sf0001):
+    """The feed as a folder of part files: every stream reads all of it, and a run that stops
+    right after its first batch with data loses nothing."""
+    folder = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    spark.read.parquet(os.path.join(sf0001, "feed_lines.parquet")).repartition(4).write.parquet(
+        os.path.join(folder, "feed_lines.parquet"))
+    expected = duck(streams.FILE_STREAM_WORD_COUNT_SQL, sf0001)
+    same_rows([tuple(r) for r in streams.file_stream_word_count(spark, folder).collect()], expected)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def counts():
+        return windowed_word_counts(feed_stream(spark, os.path.join(folder, "feed_lines.parquet"), 1), "10 seconds")
+
+    run_interrupted(counts(), run + "/sink", run + "/ck")
+    run_once(counts(), run + "/sink", run + "/ck")
+    same_rows([tuple(r) for r in final_counts(spark, run + "/sink").collect()], expected)
+
+
 def test_socket_source_schema(spark):
     df = socket_stream(spark, "localhost", 9)
     assert df.isStreaming
     assert [f.name for f in df.schema.fields] == ["arrived_at", "value"]
     counts = windowed_word_counts(df, "5 seconds")
     assert counts.isStreaming
-    assert [f.name for f in counts.schema.fields] == ["_micro_batch", "batch_start", "word", "count"]
+    assert [f.name for f in counts.schema.fields] == ["batch_start", "word", "count"]
 
 
 def test_text_folder_stream_counts_by_file_time(spark):
@@ -95,7 +113,7 @@ def test_console_sink_runs_each_batch(spark, sf0001):
     from stresslens.streaming.word_count import start_console
 
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    src = feed_stream(spark, sf0001, "feed_lines.parquet")
+    src = feed_stream(spark, os.path.join(sf0001, "feed_lines.parquet"))
     q = start_console(windowed_word_counts(src, "10 seconds"), None, num_rows=3, checkpoint_dir=run + "/ck")
     q.awaitTermination()
     assert q.exception() is None
