@@ -14,8 +14,6 @@ from stresslens.functions.parsing import (
     is_plain_decimal,
     is_plain_integer,
     parse_decimal,
-    parse_int,
-    parse_or,
     parse_strict,
     trim_spaces,
     valid_whole,
@@ -32,8 +30,6 @@ __all__ = [
     "is_plain_decimal",
     "is_plain_integer",
     "parse_decimal",
-    "parse_int",
-    "parse_or",
     "parse_strict",
     "round_half_up",
     "safe_ratio",

@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text of a plain decimal number: optional sign, ASCII digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Text of a plain integer: optional minus sign and ASCII digits.
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,11 +49,6 @@ def parse_decimal(c: Column | str) -> Column:
     return F.when(is_plain_decimal(c), trim_spaces(c).try_cast("double"))
 
 
-def parse_int(c: Column | str) -> Column:
-    """The integer in a plain integer text if it fits 32 bits, else NULL."""
-    return F.when(is_plain_integer(c), trim_spaces(c).try_cast("int"))
-
-
 def parse_strict(c: Column | str, data_type: str) -> Column:
     """Cast that fails the job on bad input, whatever the session's ANSI setting."""
     t = trim_spaces(c)
@@ -62,16 +57,8 @@ def parse_strict(c: Column | str, data_type: str) -> Column:
                   ).otherwise(t.try_cast(data_type))
 
 
-def parse_or(c: Column | str, data_type: str, default) -> Column:
-    """Parse leniently (as the JVM would), falling back to ``default`` (None for NULL)."""
-    parsed = _col(c).try_cast(data_type)
-    if default is None:
-        return parsed
-    return F.coalesce(parsed, F.lit(default).cast(data_type))
-
-
 # Text of a plain decimal number whose value is whole (any fraction is all zeros).
-PLAIN_WHOLE = r"^[+-]?[0-9]+(\.0+)?$"
+PLAIN_WHOLE = r"^[+-]?[0-9]+(\.0+)?\z"
 
 
 def valid_whole(c: Column | str, lo: int | Column, hi: int | Column) -> Column:
@@ -94,6 +81,6 @@ def cell_reason(c: Column | str, lo: int | Column, hi: int | Column) -> Column:
     return (
         F.when(is_missing_text(c), F.lit("missing"))
         .when(v.isNull(), F.lit("non_numeric"))
-        .when(v != F.floor(v), F.lit("not_whole"))
+        .when(~trim_spaces(c).rlike(PLAIN_WHOLE), F.lit("not_whole"))
         .when((v < lo_c) | (v > hi_c), F.lit("out_of_range"))
     )

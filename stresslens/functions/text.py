@@ -26,7 +26,7 @@ def split_words(c: Column | str) -> Column:
 
 def strip_line_end(c: Column | str) -> Column:
     """Drop one trailing carriage return, then every trailing comma."""
-    return F.regexp_replace(F.regexp_replace(_col(c), "\r$", ""), ",+$", "")
+    return F.regexp_replace(F.regexp_replace(_col(c), r"\r\z", ""), r",+\z", "")
 
 
 def split_fields(c: Column | str, sep: str = ",") -> Column:

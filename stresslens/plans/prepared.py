@@ -23,16 +23,10 @@ from stresslens.operators.scaling import fit_ranges, scaled
 from stresslens.recipes import RESPONSE_KEY, SCALED, SURVEY_COLUMNS, UNSCALED
 from stresslens.sources.tables import read_table
 
-# The codebook describes the questionnaire, one row per question; more rows than this
-# means the wrong table was passed.
-MAX_CODEBOOK_ROWS = 10_000
-
-
 def codebook_ranges(codebook: DataFrame) -> dict[str, tuple[int, int]]:
     """{column_name: (min_value, max_value)} from the survey codebook (one row per question)."""
-    rows = codebook.select("column_name", "min_value", "max_value").limit(MAX_CODEBOOK_ROWS + 1).collect()
-    if len(rows) > MAX_CODEBOOK_ROWS:
-        raise ValueError("the codebook has more rows than a questionnaire has questions")
+    known = codebook.filter(F.col("column_name").isin(list(SURVEY_COLUMNS)))
+    rows = known.groupBy("column_name").agg(F.first("min_value").alias("min_value"), F.first("max_value").alias("max_value")).collect()
     return {r["column_name"]: (int(r["min_value"]), int(r["max_value"])) for r in rows}
 
 
@@ -112,7 +106,7 @@ def _valid_sql(c: str) -> str:
     lo = f"(SELECT min_value FROM survey_codebook WHERE column_name = '{c}')"
     hi = f"(SELECT max_value FROM survey_codebook WHERE column_name = '{c}')"
     return (
-        f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]+)?') AND {num} = floor({num}) "
+        f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.]0+)?') "
         f"AND {num} >= {lo} AND {num} <= {hi} THEN {num} END AS {c}"
     )
 

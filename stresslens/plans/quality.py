@@ -185,8 +185,8 @@ UNION ALL SELECT 'missing', CAST(missing AS BIGINT), missing = 0 FROM c
 INVALID_SURVEY_CELLS_SQL = f"""WITH {_LONG}
 SELECT response_id, column_name, raw AS raw_value,
        CASE WHEN missing THEN 'missing' WHEN NOT is_num THEN 'non_numeric'
-            WHEN num <> floor(num) THEN 'not_whole' WHEN num < lo OR num > hi THEN 'out_of_range' END AS reason
-FROM cells WHERE missing OR NOT is_num OR num <> floor(num) OR num < lo OR num > hi
+            WHEN NOT regexp_full_match(t, '[+-]?[0-9]+([.]0+)?') THEN 'not_whole' WHEN num < lo OR num > hi THEN 'out_of_range' END AS reason
+FROM cells WHERE missing OR NOT is_num OR NOT regexp_full_match(t, '[+-]?[0-9]+([.]0+)?') OR num < lo OR num > hi
 """
 CHECK_NON_NUMERIC_SQL = f"""WITH {_LONG}
 SELECT column_name, raw AS value, CAST(count(*) AS BIGINT) AS occurrences
