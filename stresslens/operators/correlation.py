@@ -36,8 +36,10 @@ def _gram_batches(columns: Sequence[str], integers: bool):
             x = pdf[list(columns)].to_numpy(dtype="float64", na_value=np.nan)
             present = ~np.isnan(x)
             x = np.where(present, x, 0.0)
-            v = np.hstack([x, x * x, present.astype("float64")])
-            g = v.T @ v
+            present = present.astype("float64")
+            g = np.zeros((3 * k, 3 * k))  # only the blocks that the statistics read
+            g[:, 2 * k :] = np.hstack([x, x * x, present]).T @ present
+            g[:k, :k] = x.T @ x
             if integers:
                 if np.abs(g).max(initial=0.0) >= _EXACT:
                     raise ValueError("batch sums too large for exact whole-number correlation")

@@ -130,12 +130,17 @@ def _bin_of(column: str, lo: float, width: float, bins: int) -> Column:
 def duplicate_counts(df: DataFrame, subsets: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row: for each named column subset, rows minus distinct rows over that subset.
 
-    Distinct rows treat two NULLs as equal.  Each distinct count is a scalar subquery whose
-    aggregation deduplicates inside every task before the shuffle.
+    Distinct rows treat two NULLs as equal.  Rows are compared by the SHA-256 of their values,
+    each written with its length in front, so long texts are never shuffled.  Each distinct
+    count is a scalar subquery that deduplicates inside every task before the shuffle.
     """
+    def value(c: str) -> Column:
+        text = F.col(c).cast("string")
+        return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
     total = df.agg(F.count(F.lit(1)).alias("_rows"))
     out = []
     for name, cols in subsets.items():
-        distinct = df.select(*cols).distinct().agg(F.count(F.lit(1))).scalar()
+        distinct = df.select(F.sha2(F.concat(*[value(c) for c in cols]), 256)).distinct().agg(F.count(F.lit(1))).scalar()
         out.append((F.col("_rows") - distinct).cast("bigint").alias(name))
     return total.select(*out)

@@ -12,10 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_rows(df: DataFrame, by: Sequence[str | Column]) -> DataFrame:
-    """All rows in the given order (put a unique key last to make the order total)."""
-    return df.orderBy(*by)
-
 
 def head(df: DataFrame, n: int, order: Sequence[str | Column]) -> DataFrame:
     """The first ``n`` rows in ``order``."""

@@ -13,23 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
-                    name: str = "column_name", value: str = "value",
-                    position: str | None = None, cast: str | None = None) -> DataFrame:
-    """One row per input row and listed column: the id columns, the column name and value.
-
-    With ``position`` the 0-based place of the column in ``columns`` is added.
-    """
-    entries = []
-    for i, c in enumerate(columns):
-        fields = [F.lit(c).alias(name)]
-        v = F.col(c) if cast is None else F.col(c).cast(cast)
-        fields.append(v.alias(value))
-        if position:
-            fields.append(F.lit(i).alias(position))
-        entries.append(F.struct(*fields))
-    return df.select(*ids, F.explode(F.array(*entries)).alias("_e")).select(*ids, "_e.*")
-
 
 def stack_measures(one_row: DataFrame, per_column: Mapping[str, Mapping[str, Column | str]],
                    name: str = "column_name") -> DataFrame:

@@ -146,8 +146,3 @@ CAREER_CONCERNS_REPORT_SQL = _report_sql(CAREER_REPORT)
 TEACHER_RELATIONSHIP_REPORT_SQL = _report_sql(TEACHER_REPORT)
 SOCIAL_SUPPORT_REPORT_SQL = _report_sql(SUPPORT_REPORT)
 SLEEP_QUALITY_REPORT_SQL = _report_sql(SLEEP_REPORT)
-
-
-def report_names() -> Sequence[str]:
-    """Names of the five banded reports, in the order the reporting job writes them."""
-    return tuple(REPORTS)

@@ -40,7 +40,8 @@ def late_submissions(spark: SparkSession, folder: str) -> DataFrame:
     and the longest delay in hours."""
     raw = read_table(spark, folder, "survey_responses").select("submitted_at", "received_at")
     delay = F.unix_micros("received_at") - F.unix_micros("submitted_at")
-    return raw.groupBy(F.to_date(F.col("submitted_at")).alias("submitted_on")).agg(
+    day = F.date_from_unix_date(F.floor(F.unix_micros("submitted_at") / F.lit(86_400_000_000)).cast("int"))
+    return raw.groupBy(day.alias("submitted_on")).agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(delay > F.lit(LATE_AFTER_SECONDS * 1_000_000)).cast("bigint").alias("late_responses"),
         (F.max(delay) / F.lit(3_600_000_000.0)).alias("max_delay_hours"),

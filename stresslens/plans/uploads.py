@@ -5,9 +5,9 @@ Other lines lose one trailing carriage return and any trailing commas, then must
 into exactly 21 integer fields.
 
 Plans: per-file headers are a partial-then-final aggregate (one row per file), joined
-back on ``file_name``.  Adaptive execution broadcasts the header table when its measured
-size is small and otherwise splits a hot file's partition across tasks (skew join).  The
-per-file counts sum the line flags with partial aggregation.
+back on ``file_name`` and a salt taken from the line number, with the header repeated for
+every salt.  A file of any size is therefore spread over several tasks, and its counts are
+partial sums by the time they meet.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from stresslens.sources.sinks import read_part, write_split
 from stresslens.sources.tables import read_table
 
 _KEYS = ["line_id", "file_name", "line_no"]
+SALTS = 16
 
 
 def _fields(value: F.Column) -> F.Column:
@@ -45,7 +46,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame, columns: tuple[str, ...] = SURVEY_COLUMNS) -> DataFrame:
     """Each line with ``is_header``, ``accepted``, ``field_count`` and the parsed integers."""
-    joined = lines.join(file_headers(lines), "file_name", "left")
+    headers = file_headers(lines).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = lines.withColumn("_salt", F.pmod(F.col("line_no"), F.lit(SALTS)))
+    joined = salted.join(headers, ["file_name", "_salt"], "left")
     fields = _fields(F.col("value"))
     is_header = F.coalesce(F.col("value") == F.col("_header"), F.lit(False))
     accepted = ~is_header & _accepted(fields, len(columns))

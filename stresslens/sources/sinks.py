@@ -43,7 +43,8 @@ def fingerprint(df: DataFrame) -> DataFrame:
     Each row hashes to 64 bits; the checksum is the sum of those hashes as a decimal, so it
     does not overflow and does not depend on order or partitioning.  One pass, no shuffle.
     """
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    # NULLs leave a hash as it is, so where they stand is hashed as well
+    h = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns]).cast("decimal(38,0)")
     return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h), F.lit(0)).cast("decimal(38,0)").alias("checksum"))
 
 
