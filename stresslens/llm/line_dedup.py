@@ -22,8 +22,8 @@ _WILD = "<*>"
 
 def _tokens(line: Column) -> Column:
     """A line's tokens with one space between them; any token with a digit is a variable field."""
-    spaced = F.trim(F.regexp_replace(F.translate(line, "\t\x0b\x0c\r", "    "), "  +", " "))
-    return F.when(spaced.rlike("[0-9]"), F.regexp_replace(spaced, "[^ ]*[0-9][^ ]*", _WILD)).otherwise(spaced)
+    spaced = F.regexp_replace(F.trim(F.translate(line, "\t\x0b\x0c\r", "    ")), "  +", " ")
+    return F.regexp_replace(spaced, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", _WILD)
 
 
 def _kept(df: DataFrame, spark: SparkSession, where: str) -> DataFrame:
@@ -36,7 +36,8 @@ def _kept(df: DataFrame, spark: SparkSession, where: str) -> DataFrame:
 def parse_lines(documents: DataFrame) -> DataFrame:
     """Every line that is not blank: its document, place, leaf of the tree, fingerprint and tokens."""
     return documents.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("at", "raw")) \
-        .select("document", "at", _tokens(F.col("raw")).alias("tokens")).filter(F.col("tokens") != "") \
+        .filter(F.col("raw").rlike(r"[^ \t\x0B\f\r]")) \
+        .select("document", "at", _tokens(F.col("raw")).alias("tokens")) \
         .withColumn("split", F.split("tokens", " ")) \
         .select("document", "at", F.xxhash64(F.size("split"), F.slice("split", 1, DEPTH)).alias("leaf"),
                 F.xxhash64("tokens").alias("line"), "tokens")
