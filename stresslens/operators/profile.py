@@ -1,16 +1,14 @@
 """Column profiling: shape, types, summary statistics, histograms and duplicates.
 
-Per-column results are computed as one wide aggregate (one pass over the data, partial
-aggregates in every task, a single row at the end) and then unpivoted.  The histogram
-instead unpivots values to (column, bin) and counts them, which keeps the aggregate to two
-keys and one counter however many bins there are.
+Statistics and histograms start from value counts: one pass counts every distinct value of
+every column with partial aggregation, and the rest works on those few rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stresslens.operators.reshape import stack_measures
@@ -37,94 +35,74 @@ def info(df: DataFrame) -> DataFrame:
     })
 
 
-def describe(df: DataFrame, columns: Sequence[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
-    """Per column: count, mean, sample deviation, min, quartiles and max of the non-NULL values.
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name``, ``value`` and ``n``: how often every distinct value of each column occurs.
 
-    ``exact`` quartiles interpolate linearly between order statistics (1, 2, 3, 4 gives a
-    first quartile of 1.75); Spark keeps one counter per distinct value, which suits
-    ordinal scores.  For continuous columns pass ``exact=False``: the approximate
-    quartiles are values of the column whose rank is within ``1/accuracy`` of the target.
+    Columns of answers hold few distinct values, so whatever has to be parsed, compared or
+    ranked afterwards is done once per value instead of once per cell.  Every column has a
+    NULL row, with 0 for ``n`` if nothing is missing.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        q = (F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES])) if exact
-             else F.percentile_approx(x, F.array(*[F.lit(p) for p in QUARTILES]), accuracy))
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
-            F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"), q.alias(f"q{i}"),
-        ]
-    wide = df.agg(*aggs)
-    return stack_measures(wide, {
-        c: {
-            "count": f"n{i}", "mean": f"mean{i}", "std": f"std{i}", "min": f"min{i}",
-            "q25": F.col(f"q{i}")[0].cast("double"), "q50": F.col(f"q{i}")[1].cast("double"),
-            "q75": F.col(f"q{i}")[2].cast("double"), "max": f"max{i}",
-        }
-        for i, c in enumerate(columns)
-    })
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    none = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string").select(
+        "column_name", F.lit(None).cast(df.schema[columns[0]].dataType).alias("value"), F.lit(0).cast("bigint").alias("n"))
+    counted = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counted.union(none).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
 
 
-def histogram_edges(lo: float, hi: float, bins: int) -> list[tuple[float, float]]:
-    """Equal-width bin edges from lo to hi; a constant column is widened by 0.5 each way."""
-    if lo == hi:
-        lo, hi = lo - 0.5, hi + 0.5
-    width = (hi - lo) / bins
-    return [(lo + b * width, lo + (b + 1) * width) for b in range(bins)]
+def describe(df: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
+    """Per column: count, mean, sample deviation, min, quartiles and max of the non-NULL values."""
+    return describe_counts(value_counts(df.select(*[F.col(c).cast("double").alias(c) for c in columns]), columns), exact)
 
 
-def histogram(df: DataFrame, ranges: Mapping[str, tuple[float | None, float | None]], bins: int = 20) -> DataFrame:
-    """Rows per equal-width bin of each column over [min, max], empty bins included.
+def describe_counts(counts: DataFrame, exact: bool = True) -> DataFrame:
+    """As :func:`describe`, from ``column_name``, ``value`` (a double) and ``n``.
 
-    Bin b holds values in [lower, upper); the last bin also holds the maximum.  ``ranges``
-    are the fitted (min, max) of each column; a column with no values gives no rows.
-
-    Each value's bin is the number of inner edges it reaches, so bins follow the edges
-    exactly.  Values are unpivoted to (column, bin) and counted with partial aggregation;
-    the grid of all bins (columns x bins rows, independent of the data) supplies the empty
-    ones through a broadcast join.
+    ``exact`` quartiles interpolate linearly between order statistics (1, 2, 3, 4 gives a
+    first quartile of 1.75).  Otherwise they are the least values with that share of all
+    values up to them.
     """
-    grid_rows = []
-    bins_of = []
-    for c, (lo, hi) in ranges.items():
-        if lo is None or hi is None:
-            continue
-        edges = histogram_edges(float(lo), float(hi), bins)
-        grid_rows += [(c, b, lower, upper) for b, (lower, upper) in enumerate(edges)]
-        width = ((hi - lo) if lo != hi else 1.0) / bins
-        bins_of.append(F.struct(F.lit(c).alias("column_name"), _bin_of(c, edges[0][0], width, bins).alias("bin")))
-    schema = "column_name string, bin int, lower double, upper double"
-    spark = df.sparkSession
-    if not grid_rows:
-        return spark.createDataFrame([], schema + ", count bigint")
-    grid = spark.createDataFrame(grid_rows, schema)
-    counts = (
-        df.select(F.inline(F.array(*bins_of)))
-        .filter(F.col("bin").isNotNull())
-        .groupBy("column_name", "bin")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    # ``counts`` has at most columns x bins rows, whatever the input size.
-    joined = grid.join(F.broadcast(counts), ["column_name", "bin"], "left")
-    return joined.select("column_name", "bin", "lower", "upper",
-                         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
-
-
-def _bin_of(column: str, lo: float, width: float, bins: int) -> Column:
-    """Index of the bin [lower, upper) holding the value; the top bin also holds its upper edge.
-
-    A first guess from the bin width is moved by one where it disagrees with the exact edge
-    values, so the result matches the edges even when the division rounds the other way.
+    column = Window.partitionBy("column_name")
+    held = counts.withColumn("n", F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)) \
+        .withColumn("total", F.sum("n").over(column)) \
+        .withColumn("centre", F.sum(F.col("value") * F.col("n")).over(column) / F.nullif(F.col("total"), F.lit(0))) \
+        .withColumn("up_to", F.sum("n").over(column.orderBy("value")))
+    shares = F.array(*[F.lit(p) for p in QUARTILES])
+    quartiles = F.percentile("value", shares, F.col("n")) if exact else F.array(*[
+        F.min(F.when(F.col("up_to") >= F.lit(p) * F.col("total"), F.col("value"))) for p in QUARTILES])
+    spread = F.sum(F.col("n") * (F.col("value") - F.col("centre")) * (F.col("value") - F.col("centre")))
+    return held.groupBy("column_name").agg(
+        F.sum("n").alias("count"), F.max("centre").alias("mean"), spread.alias("spread"),
+        F.min("value").alias("min"), quartiles.alias("q"), F.max("value").alias("max"),
+    ).select("column_name", "count", "mean",
+             F.when(F.col("count") > 1, F.sqrt(F.col("spread") / (F.col("count") - 1))).alias("std"), "min",
+             *[F.col("q")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))], "max")
+
+
+def histogram(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
+    """Rows per equal-width bin of each column between its least and greatest value."""
+    return histogram_counts(value_counts(df.select(*[F.col(c).cast("double").alias(c) for c in columns]), columns), bins)
+
+
+def histogram_counts(counts: DataFrame, bins: int = 20) -> DataFrame:
+    """As :func:`histogram`, from ``column_name``, ``value`` (a double) and ``n``.
+
+    Bin b holds values in [lower, upper); the last bin also holds the maximum.  Empty bins are
+    listed, a column without values is not.  A constant column is widened by 0.5 each way.
     """
-    v = F.col(column).cast("double")
-    last = bins - 1
-    guess = F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(last)).cast("int")
-    lower = F.lit(lo) + guess.cast("double") * F.lit(width)
-    upper = F.lit(lo) + (guess + 1).cast("double") * F.lit(width)
-    b = (F.when((guess > 0) & (v < lower), guess - 1)
-         .when((guess < last) & (v >= upper), guess + 1)
-         .otherwise(guess))
-    return F.when(v.isNotNull(), b)
+    column = Window.partitionBy("column_name")
+    wider = F.when(F.min("value").over(column) == F.max("value").over(column), 0.5).otherwise(0.0)
+    held = counts.filter("value is not null").withColumn("lo", F.min("value").over(column) - wider) \
+        .withColumn("width", (F.max("value").over(column) + wider - F.col("lo")) / F.lit(bins))
+    edge = lambda b: F.col("lo") + b.cast("double") * F.col("width")
+    guess = F.least(F.greatest(F.floor((F.col("value") - F.col("lo")) / F.col("width")), F.lit(0)), F.lit(bins - 1)).cast("int")
+    # The division can round to a neighbour; the edges themselves decide
+    exact = F.when((F.col("guess") > 0) & (F.col("value") < edge(F.col("guess"))), F.col("guess") - 1) \
+        .when((F.col("guess") < bins - 1) & (F.col("value") >= edge(F.col("guess") + 1)), F.col("guess") + 1).otherwise(F.col("guess"))
+    sums = F.array(*[F.coalesce(F.sum(F.when(F.col("bin") == b, F.col("n"))), F.lit(0)) for b in range(bins)])
+    return held.withColumn("guess", guess).withColumn("bin", exact) \
+        .groupBy("column_name", "lo", "width").agg(sums.alias("counts")) \
+        .select("column_name", "lo", "width", F.posexplode("counts").alias("bin", "count")) \
+        .select("column_name", "bin", edge(F.col("bin")).alias("lower"), edge(F.col("bin") + 1).alias("upper"), "count")
 
 
 def duplicate_counts(df: DataFrame, subsets: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -1,9 +1,7 @@
 """Cell-level checks of text answers against numeric ranges.
 
-Counting checks (the validation report, missing counts) are one wide aggregate.  Listing
-checks explode each row into its offending cells only (the array is filtered before the
-explode) and then aggregate by (column, value) with partial aggregation, so a value that
-repeats in a third of the rows costs one partial row per task.
+All checks but the list of invalid cells read value counts (``column_name``, ``value``,
+``n``), so each distinct text is parsed once, however often it occurs.
 """
 
 from __future__ import annotations
@@ -19,27 +17,21 @@ from stresslens.operators.reshape import stack_measures
 CHECKS = ("non_numeric", "out_of_range", "missing")
 
 
-def _cell_flags(c: str, lo: int, hi: int) -> dict[str, Column]:
-    # ``v`` is NULL exactly when the text is not a plain decimal, so one parse serves all checks.
-    v = parse_decimal(c)
-    missing = is_missing_text(c)
-    return {
-        "missing": missing,
-        "non_numeric": ~missing & v.isNull(),
-        "out_of_range": F.coalesce((v < F.lit(lo)) | (v > F.lit(hi)), F.lit(False)),
-    }
+def bounds(ranges: Mapping[str, tuple[int, int]]) -> tuple[Column, Column]:
+    """Least and greatest valid value of the row's ``column_name``."""
+    sides = []
+    for side in (0, 1):
+        known = F.create_map(*[F.lit(x) for c, r in ranges.items() for x in (c, float(r[side]))])
+        sides.append(known[F.col("column_name")])
+    return sides[0], sides[1]
 
 
-def validation_report(df: DataFrame, ranges: Mapping[str, tuple[int, int]], columns: Sequence[str]) -> DataFrame:
+def validation_report(counts: DataFrame, ranges: Mapping[str, tuple[int, int]]) -> DataFrame:
     """Three rows (non_numeric, out_of_range, missing): offending cell count and pass flag."""
-    sums = {k: [] for k in CHECKS}
-    for c in columns:
-        for k, flag in _cell_flags(c, *ranges[c]).items():
-            sums[k].append(F.when(flag, F.lit(1)).otherwise(F.lit(0)))
-    wide = df.agg(*[
-        F.coalesce(F.sum(sum(parts[1:], parts[0]) if parts else F.lit(0)), F.lit(0)).cast("bigint").alias(k)
-        for k, parts in sums.items()
-    ])
+    lo, hi = bounds(ranges)
+    number, missing = parse_decimal("value"), is_missing_text("value")
+    flags = {"non_numeric": ~missing & number.isNull(), "out_of_range": (number < lo) | (number > hi), "missing": missing}
+    wide = counts.agg(*[F.coalesce(F.sum(F.when(flags[k], F.col("n"))), F.lit(0)).cast("bigint").alias(k) for k in CHECKS])
     return stack_measures(wide, {k: {"offending_cells": k, "passed": F.col(k) == 0} for k in CHECKS}, name="check")
 
 
@@ -53,35 +45,21 @@ def invalid_cells(df: DataFrame, key: str, ranges: Mapping[str, tuple[int, int]]
     return df.select(key, F.explode(bad).alias("e")).select(key, "e.column_name", "e.raw_value", "e.reason")
 
 
-def non_numeric_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def non_numeric_values(counts: DataFrame) -> DataFrame:
     """Distinct raw texts per column that are present, not 'NaN' and not a plain decimal, with counts."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
-    bad = F.filter(cells, lambda e: ~is_missing_text(e["value"]) & ~is_plain_decimal(e["value"]))
-    return (
-        df.select(F.explode(bad).alias("e"))
-        .groupBy("e.column_name", "e.value")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
+    return counts.filter(~is_missing_text("value") & ~is_plain_decimal("value")) \
+        .select("column_name", "value", F.col("n").alias("occurrences"))
 
 
-def out_of_range_values(df: DataFrame, ranges: Mapping[str, tuple[int, int]], columns: Sequence[str]) -> DataFrame:
+def out_of_range_values(counts: DataFrame, ranges: Mapping[str, tuple[int, int]]) -> DataFrame:
     """Distinct numeric values outside each column's range, plus a NULL row for missing cells."""
-    present = [c for c in columns if c in ranges]
-    cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), parse_decimal(c).alias("value"),
-                 F.lit(float(ranges[c][0])).alias("lo"), F.lit(float(ranges[c][1])).alias("hi"))
-        for c in present
-    ])
-    bad = F.filter(cells, lambda e: e["value"].isNull() | (e["value"] < e["lo"]) | (e["value"] > e["hi"]))
-    return (
-        df.select(F.explode(bad).alias("e"))
-        .groupBy("e.column_name", "e.value")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
+    lo, hi = bounds(ranges)
+    return counts.filter("n > 0").select("column_name", parse_decimal("value").alias("value"), "n") \
+        .filter(F.col("value").isNull() | (F.col("value") < lo) | (F.col("value") > hi)) \
+        .groupBy("column_name", "value").agg(F.sum("n").alias("occurrences"))
 
 
-def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def missing_counts(counts: DataFrame) -> DataFrame:
     """Cells per column that do not read as a plain decimal (only columns with any)."""
-    wide = df.agg(*[F.count_if(~is_plain_decimal(c)).cast("bigint").alias(f"m{i}") for i, c in enumerate(columns)])
-    long = stack_measures(wide, {c: {"missing_count": f"m{i}"} for i, c in enumerate(columns)})
-    return long.filter(F.col("missing_count") > 0)
+    return counts.filter(~is_plain_decimal("value")).groupBy("column_name") \
+        .agg(F.sum("n").alias("missing_count")).filter("missing_count > 0")

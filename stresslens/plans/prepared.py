@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from stresslens.functions.parsing import valid_whole
 from stresslens.operators.partitioning import spread
-from stresslens.operators.scaling import fit_ranges, scaled
+from stresslens.operators.profile import value_counts
+from stresslens.operators.scaling import scaled
+from stresslens.operators.validation import bounds
 from stresslens.recipes import RESPONSE_KEY, SCALED, SURVEY_COLUMNS, UNSCALED
 from stresslens.sources.tables import read_table
 
@@ -63,18 +65,33 @@ def valid_answers(responses: DataFrame, ranges: Mapping[str, tuple[int, int]],
     return responses.select(*out)
 
 
+def valid_counts(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], columns: Iterable[str],
+                 counts: DataFrame | None = None) -> DataFrame:
+    """How often each valid answer of each column occurs: ``column_name``, ``value``, ``n``.
+
+    ``counts`` are the value counts of the raw answers, if they are at hand.
+    """
+    columns = list(columns)
+    counts = value_counts(responses, columns) if counts is None else counts.filter(F.col("column_name").isin(columns))
+    return counts.withColumn("value", valid_whole("value", *bounds(ranges)))
+
+
 def prepare(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], formula: str = "divide",
             keep: Iterable[str] = (), raw_prefix: str | None = None,
-            columns: Iterable[str] | None = None) -> DataFrame:
+            columns: Iterable[str] | None = None, counts: DataFrame | None = None) -> DataFrame:
     """The prepared survey: scaled factors as doubles, the flag and the label as integers.
 
     ``columns`` limits the answers carried (and scanned) to those a query needs; the scaling
-    bounds of those columns are fitted in one aggregate pass over the valid answers.
+    bounds of those columns come from the counts of their distinct answers.
     """
     keep = list(keep)
     valid = valid_answers(responses, ranges, keep, raw_prefix, columns)
     cols = answer_columns(responses, ranges, columns)
-    bounds = fit_ranges(valid, [c for c in cols if c in SCALED])
+    factors = [c for c in cols if c in SCALED]
+    fitted = dict.fromkeys(factors, (None, None))
+    if factors:
+        seen = valid_counts(responses, ranges, factors, counts).groupBy("column_name").agg(F.min("value"), F.max("value"))
+        fitted |= {c: (lo, hi) for c, lo, hi in seen.collect()}
     out = [F.col(RESPONSE_KEY), *[F.col(k) for k in keep]]
     if raw_prefix is not None:
         out += [F.col(raw_prefix + c) for c in answer_columns(responses, ranges)]
@@ -82,7 +99,7 @@ def prepare(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], formula
         if c in UNSCALED:
             out.append(F.col(c).cast("int").alias(c))
         else:
-            out.append(scaled(c, *bounds[c], formula).alias(c))
+            out.append(scaled(c, *fitted[c], formula).alias(c))
     return valid.select(*out)
 
 

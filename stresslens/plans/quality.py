@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from stresslens.operators import correlation, profile, validation
-from stresslens.operators.partitioning import spread
 from stresslens.operators.ranking import head
-from stresslens.operators.scaling import fit_ranges
 from stresslens.plans.prepared import (
     PREPARED_SURVEY_SQL,
     answer_columns,
-    codebook_ranges,
     prepare,
     survey_inputs,
     valid_answers,
+    valid_counts,
 )
 from stresslens.recipes import CORRELATION_THRESHOLD, RESPONSE_KEY, SURVEY_COLUMNS, UNSCALED
 from stresslens.session import new_run_dir
@@ -23,9 +21,8 @@ from stresslens.sources.sinks import read_csv_back, same_rows, write_csv, write_
 from stresslens.sources.tables import read_table
 
 
-def _raw(spark: SparkSession, folder: str, spread_rows: bool = False) -> DataFrame:
-    raw = read_table(spark, folder, "survey_responses")
-    return spread(raw) if spread_rows else raw
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "survey_responses")
 
 
 def _answers(df: DataFrame) -> list[str]:
@@ -47,28 +44,25 @@ def survey_head(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return head(_raw(spark, folder), n, [RESPONSE_KEY])
 
 
-def _describe(spark: SparkSession, folder: str, exact: bool) -> DataFrame:
-    responses, ranges = survey_inputs(spark, folder, spread_rows=True)
-    cols = answer_columns(responses, ranges)
-    return profile.describe(valid_answers(responses, ranges), cols, exact=exact)
+def _valid_counts(spark: SparkSession, folder: str) -> DataFrame:
+    responses, ranges = survey_inputs(spark, folder)
+    return valid_counts(responses, ranges, answer_columns(responses, ranges))
 
 
 def survey_describe(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each column's valid answers."""
-    return _describe(spark, folder, exact=True)
+    return profile.describe_counts(_valid_counts(spark, folder))
 
 
 def survey_describe_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`survey_describe` with approximate quartiles (rank error at most 1/10,000)."""
-    return _describe(spark, folder, exact=False)
+    """As :func:`survey_describe`, with quartiles that are answers themselves instead of
+    interpolated between two."""
+    return profile.describe_counts(_valid_counts(spark, folder), exact=False)
 
 
 def survey_histogram(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
     """Equal-width bins of each column's valid raw answers, empty bins included."""
-    responses, ranges = survey_inputs(spark, folder, spread_rows=True)
-    valid = valid_answers(responses, ranges)
-    cols = answer_columns(responses, ranges)
-    return profile.histogram(valid, fit_ranges(valid, cols), bins)
+    return profile.histogram_counts(_valid_counts(spark, folder), bins)
 
 
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,8 +92,8 @@ def correlated_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Pass or fail with offending cell counts for the non-numeric, out-of-range and missing checks."""
-    responses, ranges = survey_inputs(spark, folder, spread_rows=True)
-    return validation.validation_report(responses, ranges, answer_columns(responses, ranges))
+    responses, ranges = survey_inputs(spark, folder)
+    return validation.validation_report(profile.value_counts(responses, answer_columns(responses, ranges)), ranges)
 
 
 def invalid_survey_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,21 +104,20 @@ def invalid_survey_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_non_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct non-numeric raw values per answer column with their counts."""
-    raw = _raw(spark, folder, spread_rows=True)
-    return validation.non_numeric_values(raw, _answers(raw))
+    raw = _raw(spark, folder)
+    return validation.non_numeric_values(profile.value_counts(raw, _answers(raw)))
 
 
 def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct out-of-range numeric values per column, plus missing cells, against the codebook."""
-    raw = _raw(spark, folder, spread_rows=True)
-    ranges = codebook_ranges(read_table(spark, folder, "survey_codebook"))
-    return validation.out_of_range_values(raw, ranges, _answers(raw))
+    responses, ranges = survey_inputs(spark, folder)
+    return validation.out_of_range_values(profile.value_counts(responses, answer_columns(responses, ranges)), ranges)
 
 
 def check_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells per answer column after numeric coercion, for columns that have any."""
-    raw = _raw(spark, folder, spread_rows=True)
-    return validation.missing_counts(raw, _answers(raw))
+    raw = _raw(spark, folder)
+    return validation.missing_counts(profile.value_counts(raw, _answers(raw)))
 
 
 PREPARED_SCHEMA = StructType(
@@ -136,15 +129,18 @@ PREPARED_SCHEMA = StructType(
 def prepare_survey_to(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Validate, prepare and write the survey under ``out_dir``; return the table read back.
 
-    Writes ``validation`` (the three-check report), ``prepared_rows`` (Parquet, which cuts
+    Writes ``value_counts`` (every distinct answer of each column, which the checks and the
+    scaling read), ``validation`` (the three-check report), ``prepared_rows`` (Parquet, which cuts
     the parsing lineage) and ``prepared`` (CSV with a header, written from the Parquet
     copy), then reads the CSV back with its schema and checks that it holds exactly the
     prepared rows.
     """
     responses, ranges = survey_inputs(spark, folder, spread_rows=True)
     cols = answer_columns(responses, ranges)
-    write_parquet(validation.validation_report(responses, ranges, cols), f"{out_dir}/validation")
-    write_parquet(prepare(responses, ranges), f"{out_dir}/prepared_rows")
+    write_parquet(profile.value_counts(responses, cols), f"{out_dir}/value_counts")
+    counts = spark.read.parquet(f"{out_dir}/value_counts")
+    write_parquet(validation.validation_report(counts, ranges), f"{out_dir}/validation")
+    write_parquet(prepare(responses, ranges, counts=counts), f"{out_dir}/prepared_rows")
     prepared = spark.read.schema(PREPARED_SCHEMA).parquet(f"{out_dir}/prepared_rows")
     csv_path = f"{out_dir}/prepared"
     write_csv(prepared, csv_path)

@@ -10,7 +10,7 @@ from stresslens.functions.parsing import cell_reason, parse_strict, valid_whole
 from stresslens.operators.aggregates import arg_max, arg_min
 from stresslens.operators.profile import describe, histogram
 from stresslens.operators.ranking import number_rows, sample_n, top_k
-from stresslens.operators.scaling import fit_ranges, min_max_scale
+from stresslens.operators.scaling import min_max_scale
 from stresslens.operators.splits import assign_fold, assign_split
 from stresslens.plans.cohorts import stress_category
 from stresslens.recipes import ACTIVITY, PERFORMANCE5, PERFORMANCE6, RATIO
@@ -90,11 +90,11 @@ def test_describe_quartiles_interpolate(spark):
 
 def test_histogram_constant_and_edges(spark):
     df = spark.createDataFrame([(2,), (2,), (None,)], "x int")
-    rows = histogram(df, fit_ranges(df, ["x"]), bins=20).orderBy("bin").collect()
+    rows = histogram(df, ["x"], bins=20).orderBy("bin").collect()
     assert len(rows) == 20 and sum(r["count"] for r in rows) == 2
     assert rows[0]["lower"] == 1.5 and rows[10]["count"] == 2
     df = spark.createDataFrame([(0,), (5,), (1,)], "x int")
-    rows = histogram(df, fit_ranges(df, ["x"]), bins=20).orderBy("bin").collect()
+    rows = histogram(df, ["x"], bins=20).orderBy("bin").collect()
     assert rows[19]["count"] == 1 and rows[4]["count"] == 1 and rows[0]["count"] == 1
 
 
@@ -149,3 +149,32 @@ def test_spread_only_when_fewer_parts_than_cores(spark):
     many = spark.range(100).repartition(cores + 1)
     assert spread(many) is many
     assert sorted(r[0] for r in spread(one).collect()) == list(range(100))
+
+
+def test_numbers_must_fill_the_whole_text(spark):
+    """Made-up cells with stray line ends and numbers beyond the precision of a double."""
+    vals = ["5\r", "5\n", "99999999999999999999", "3.00000000000000000001", "3.000"]
+    rows = spark.createDataFrame([(v,) for v in vals], "s string").select(
+        valid_whole("s", 0, 9).alias("v"), cell_reason("s", 0, 9).alias("r")).collect()
+    assert [(r["v"], r["r"]) for r in rows] == [
+        (None, "non_numeric"), (None, "non_numeric"), (None, "out_of_range"), (None, "not_whole"), (3.0, None)]
+
+
+def test_only_one_carriage_return_is_dropped(spark):
+    from stresslens.functions.text import strip_line_end
+    df = spark.createDataFrame([("a,b\r\r",), ("a,b,,\r",), ("a\r\n",)], "s string")
+    assert [r[0] for r in df.select(strip_line_end("s")).collect()] == ["a,b\r", "a,b", "a\r\n"]
+
+
+def test_read_back_check_sees_a_value_that_moved_to_a_null_neighbour(spark):
+    from stresslens.sources.sinks import same_rows
+    df = spark.createDataFrame([(None, 1), (2, 3)], "a int, b int")
+    moved = spark.createDataFrame([(1, None), (2, 3)], "a int, b int")
+    assert same_rows(df, df.orderBy("b")) and not same_rows(df, moved)
+
+
+def test_duplicates_tell_nulls_and_neighbours_apart(spark):
+    from stresslens.operators.profile import duplicate_counts
+    rows = [("a", "bc"), ("ab", "c"), (None, "x"), ("x", None), (None, "x"), ("-", "x")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    assert duplicate_counts(df, {"n": ["a", "b"]}).first()["n"] == 1

@@ -51,3 +51,15 @@ def test_typed_filters_reach_the_parquet_scan(spark, sf0001, capsys):
     assert "PushedFilters: [IsNotNull(TotalGrades), GreaterThan(TotalGrades,90.0)]" in plan
     plan = _plan(grades.passed_students(spark, sf0001), capsys)
     assert "EqualTo(isPass,true)" in plan
+
+
+def test_a_large_upload_file_is_not_one_task(spark, sf0001, capsys):
+    """Without a broadcast, lines meet their header by file and salt, and counts meet by file later."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(uploads.survey_upload_counts(spark, sf0001), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    top = plan[: plan.index("Join")]
+    assert "Exchange hashpartitioning(file_name" in top and "_salt" in plan[plan.index("Join"):]

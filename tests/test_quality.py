@@ -29,15 +29,20 @@ def test_matches_sql(spark, sf001, query, sql):
     same_rows(got, duck(sql, sf001))
 
 
-def test_describe_approx_within_rank_error(spark, sf001):
+def test_describe_approx_quartiles_have_their_rank(spark, sf001):
+    from pyspark.sql import functions as F
+    from stresslens.plans.prepared import survey_inputs, valid_answers
+    valid = valid_answers(*survey_inputs(spark, sf001))
     exact = {r["column_name"]: r for r in q.survey_describe(spark, sf001).collect()}
     for r in q.survey_describe_approx(spark, sf001).collect():
         e = exact[r["column_name"]]
         for k in ("count", "min", "max"):
             assert r[k] == e[k]
         assert abs(r["mean"] - e["mean"]) < 1e-9
-        for k in ("q25", "q50", "q75"):
-            assert abs(r[k] - e[k]) <= 1.0  # whole-number answers: at most one step away
+        x = F.col(r["column_name"])
+        for share, k in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            below, up_to = valid.agg(F.count_if(x < r[k]), F.count_if(x <= r[k])).first()
+            assert below < share * r["count"] <= up_to
 
 
 def test_histogram_counts_sum_to_valid_counts(spark, sf001):
