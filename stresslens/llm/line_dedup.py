@@ -52,7 +52,8 @@ def recurring_lines(lines: DataFrame, spark: SparkSession, where: str, min_docum
                    .filter(F.col("in_leaf") >= min_documents), spark, f"{where}/leaves")
     found = _kept(counts.join(leaves, "leaf").select("leaf", "line", "documents", "in_leaf", "seen.*"), spark, f"{where}/found")
 
-    tokens = lines.select("document", "at", "tokens").join(found, ["document", "at"]) \
+    near = lines.join(leaves, "leaf", "left_semi").select("document", "at", "tokens")  # few texts go on to be shuffled
+    tokens = near.join(found, ["document", "at"]) \
         .select("leaf", "line", "documents", "in_leaf", F.posexplode(F.split("tokens", " ")).alias("at", "token"))
     tokens = _kept(tokens, spark, f"{where}/tokens")
     support = tokens.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("support")) \
