@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from stresslens.operators.reshape import stack_measures
 
@@ -105,20 +106,29 @@ def histogram_counts(counts: DataFrame, bins: int = 20) -> DataFrame:
         .select("column_name", "bin", edge(F.col("bin")).alias("lower"), edge(F.col("bin") + 1).alias("upper"), "count")
 
 
-def duplicate_counts(df: DataFrame, subsets: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row: for each named column subset, rows minus distinct rows over that subset.
+def row_digest(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """SHA-256 of a row's values, each written with its length in front; two NULLs are equal.
 
-    Distinct rows treat two NULLs as equal.  Rows are compared by the SHA-256 of their values,
-    each written with its length in front, so long texts are never shuffled.  Each distinct
-    count is a scalar subquery that deduplicates inside every task before the shuffle.
+    Timestamps count as instants, so the session's time zone makes no difference.
     """
     def value(c: str) -> Column:
-        text = F.col(c).cast("string")
+        known = F.unix_micros(c) if isinstance(df.schema[c].dataType, TimestampType) else F.col(c)
+        text = known.cast("string")
         return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
+    return F.sha2(F.concat(*[value(c) for c in columns or df.columns]), 256)
+
+
+def duplicate_counts(df: DataFrame, subsets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row: for each named column subset, rows minus distinct rows over that subset.
+
+    Distinct rows treat two NULLs as equal.  Rows are compared by their digests, so long texts
+    are never shuffled.  Each distinct count is a scalar subquery that deduplicates inside
+    every task before the shuffle.
+    """
     total = df.agg(F.count(F.lit(1)).alias("_rows"))
     out = []
     for name, cols in subsets.items():
-        distinct = df.select(F.sha2(F.concat(*[value(c) for c in cols]), 256)).distinct().agg(F.count(F.lit(1))).scalar()
+        distinct = df.select(row_digest(df, cols)).distinct().agg(F.count(F.lit(1))).scalar()
         out.append((F.col("_rows") - distinct).cast("bigint").alias(name))
     return total.select(*out)

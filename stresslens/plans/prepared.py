@@ -76,6 +76,16 @@ def valid_counts(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], co
     return counts.withColumn("value", valid_whole("value", *bounds(ranges)))
 
 
+def scaling_bounds(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], factors: Iterable[str],
+                   counts: DataFrame | None = None) -> dict[str, tuple[float | None, float | None]]:
+    """Least and greatest valid answer of each factor, from the counts of its distinct answers."""
+    fitted: dict[str, tuple[float | None, float | None]] = dict.fromkeys(factors, (None, None))
+    if fitted:
+        seen = valid_counts(responses, ranges, fitted, counts).groupBy("column_name").agg(F.min("value"), F.max("value"))
+        fitted |= {c: (lo, hi) for c, lo, hi in seen.collect()}
+    return fitted
+
+
 def prepare(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], formula: str = "divide",
             keep: Iterable[str] = (), raw_prefix: str | None = None,
             columns: Iterable[str] | None = None, counts: DataFrame | None = None) -> DataFrame:
@@ -87,11 +97,7 @@ def prepare(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], formula
     keep = list(keep)
     valid = valid_answers(responses, ranges, keep, raw_prefix, columns)
     cols = answer_columns(responses, ranges, columns)
-    factors = [c for c in cols if c in SCALED]
-    fitted = dict.fromkeys(factors, (None, None))
-    if factors:
-        seen = valid_counts(responses, ranges, factors, counts).groupBy("column_name").agg(F.min("value"), F.max("value"))
-        fitted |= {c: (lo, hi) for c, lo, hi in seen.collect()}
+    fitted = scaling_bounds(responses, ranges, [c for c in cols if c in SCALED], counts)
     out = [F.col(RESPONSE_KEY), *[F.col(k) for k in keep]]
     if raw_prefix is not None:
         out += [F.col(raw_prefix + c) for c in answer_columns(responses, ranges)]
@@ -117,7 +123,7 @@ def prepared_survey(spark: SparkSession, folder: str, columns: Iterable[str] | N
     return prepare(responses, ranges, keep=keep, raw_prefix=raw_prefix, columns=columns)
 
 
-def _valid_sql(c: str) -> str:
+def valid_answer_sql(c: str) -> str:
     t = f"trim({c}, ' ')"
     num = f"TRY_CAST({t} AS DOUBLE)"
     lo = f"(SELECT min_value FROM survey_codebook WHERE column_name = '{c}')"
@@ -137,7 +143,7 @@ def _scaled_sql(c: str) -> str:
 
 
 def _prepared_cte() -> str:
-    valid = ",\n    ".join(_valid_sql(c) for c in SURVEY_COLUMNS)
+    valid = ",\n    ".join(valid_answer_sql(c) for c in SURVEY_COLUMNS)
     bounds = ", ".join(f"min({c}) AS {c}_lo, max({c}) AS {c}_hi" for c in SCALED)
     cols = ",\n    ".join(
         f"CAST(v.{c} AS INTEGER) AS {c}" if c in UNSCALED else _scaled_sql(c) for c in SURVEY_COLUMNS

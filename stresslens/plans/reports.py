@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from stresslens.functions.banding import band, round_half_up
 from stresslens.plans.prepared import PREPARED_SURVEY_SQL, prepared_survey
+from stresslens.plans.quality import prepare_survey_to
 from stresslens.recipes import ACTIVITY, PERFORMANCE6, SLEEP, SUPPORT, Scale
+from stresslens.session import new_run_dir
 
 
 @dataclass(frozen=True)
@@ -112,6 +114,30 @@ def report_sleep_quality(spark: SparkSession, folder: str) -> DataFrame:
     return banded_report(prepared_survey(spark, folder, _inputs(SLEEP_REPORT)), SLEEP_REPORT)
 
 
+def stacked_reports(prepared: DataFrame) -> DataFrame:
+    """All five reports as one table of ``report``, ``band``, ``measure`` and ``value``.
+
+    One pass over the prepared survey serves them all: every row counts in one band of each
+    report, and all measures are averaged per report and band before the shuffle.
+    """
+    inputs = sorted({src for r in REPORTS.values() for _, src in r.measures})
+    bands = F.array(*[F.struct(F.lit(f"report_{name}").alias("report"), band(r.column, r.scale).alias("band"),
+                               F.col(r.column).isNotNull().alias("known")) for name, r in REPORTS.items()])
+    grouped = prepared.select(F.explode(bands).alias("at"), *inputs).groupBy("at.report", "at.band").agg(
+        F.count_if(F.col("at.known")).alias("known"), *[round_half_up(F.avg(c), 2).alias(c) for c in inputs])
+    cells = []
+    for name, r in REPORTS.items():
+        columns = [(r.count_name, "known")] * bool(r.count_name) + list(r.measures)
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(c).cast("double").alias("value")) for m, c in columns])
+        cells.append(F.when(F.col("report") == f"report_{name}", values))
+    return grouped.select("report", "band", F.inline(F.coalesce(*cells)))
+
+
+def reports_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the prepared survey as CSV, read it back and produce all five reports from it."""
+    return stacked_reports(prepare_survey_to(spark, folder, new_run_dir(spark, "reports_from_csv")))
+
+
 # ---- Expected-result SQL (DuckDB dialect) for each report ---------------------------
 
 def _band_sql(column: str, scale: Scale) -> str:
@@ -146,3 +172,12 @@ CAREER_CONCERNS_REPORT_SQL = _report_sql(CAREER_REPORT)
 TEACHER_RELATIONSHIP_REPORT_SQL = _report_sql(TEACHER_REPORT)
 SOCIAL_SUPPORT_REPORT_SQL = _report_sql(SUPPORT_REPORT)
 SLEEP_QUALITY_REPORT_SQL = _report_sql(SLEEP_REPORT)
+
+
+def _stacked_sql(name: str, r: BandReport) -> str:
+    measures = [r.count_name] * bool(r.count_name) + [m for m, _ in r.measures]
+    return (f"SELECT 'report_{name}' AS report, {r.label} AS band, unnest([{', '.join(f"'{m}'" for m in measures)}]) AS measure, "
+            f"unnest([{', '.join(f'CAST({m} AS DOUBLE)' for m in measures)}]) AS value FROM ({_report_sql(r)})")
+
+
+REPORTS_FROM_CSV_SQL = " UNION ALL ".join(_stacked_sql(name, r) for name, r in REPORTS.items())

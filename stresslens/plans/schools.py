@@ -7,7 +7,7 @@ task, never a task holding the whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stresslens.plans.prepared import PREPARED_SURVEY_SQL, answer_columns, survey_inputs, valid_answers
@@ -35,13 +35,17 @@ def stress_by_school(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def utc_day(instant: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
+
+
 def late_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of submission: rows, rows whose export arrived more than an hour late,
     and the longest delay in hours."""
     raw = read_table(spark, folder, "survey_responses").select("submitted_at", "received_at")
     delay = F.unix_micros("received_at") - F.unix_micros("submitted_at")
-    day = F.date_from_unix_date(F.floor(F.unix_micros("submitted_at") / F.lit(86_400_000_000)).cast("int"))
-    return raw.groupBy(day.alias("submitted_on")).agg(
+    return raw.groupBy(utc_day("submitted_at").alias("submitted_on")).agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(delay > F.lit(LATE_AFTER_SECONDS * 1_000_000)).cast("bigint").alias("late_responses"),
         (F.max(delay) / F.lit(3_600_000_000.0)).alias("max_delay_hours"),

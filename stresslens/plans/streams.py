@@ -7,12 +7,16 @@ checkpoint in a fresh folder under the shared folder, and returns the committed
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stresslens.operators.profile import row_digest
+from stresslens.plans.cohorts import STRESS_CATEGORY_COUNTS_SQL, stress_category
+from stresslens.plans.schools import utc_day
 from stresslens.recipes import FILE_STREAM_INTERVAL, FILES_PER_TRIGGER, SOCKET_STREAM_INTERVAL
 from stresslens.session import new_run_dir
 from pyspark.sql.streaming import StreamingQuery
 
-from stresslens.streaming.sources import FEED_SCHEMA, feed_stream, socket_stream
+from stresslens.streaming.sources import FEED_SCHEMA, feed_stream, socket_stream, table_stream
 from stresslens.streaming.word_count import (
     final_counts,
     run_interrupted,
@@ -87,6 +91,35 @@ def stream_lines_to_table(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_lines(spark, _feed(spark, folder), "stream_lines_to_table")
 
 
+def stress_feed(submissions: DataFrame) -> DataFrame:
+    """Per submission its UTC day, stress category and a digest of the whole row."""
+    return submissions.select(utc_day("submitted_at").alias("day"), stress_category(F.col("stress_level")).alias("stress_category"),
+                              row_digest(submissions).alias("submission"))
+
+
+def stress_counts(feed: DataFrame) -> DataFrame:
+    """Students per day and category; rows equal in every column are one submission."""
+    return feed.groupBy("day", "stress_category").agg(F.count_distinct("submission").alias("student_count"))
+
+
+def live_stress_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Students per day of submission and stress category, while submissions arrive.
+
+    Each micro-batch appends its submissions' digests to a table, and the counts are read from
+    it.  So a repeat is recognised however late it comes, no state grows with the stream and
+    nothing is dropped for lateness.  The job stops after its first batch and resumes from the
+    checkpoint, as it would after a failure.
+    """
+    run = new_run_dir(spark, "live_stress_counts")
+
+    def feed() -> DataFrame:
+        return stress_feed(table_stream(spark, f"{folder.rstrip('/')}/survey_responses.parquet", FILES_PER_TRIGGER))
+
+    run_interrupted(feed(), f"{run}/feed", f"{run}/checkpoint")
+    run_once(feed(), f"{run}/feed", f"{run}/checkpoint")
+    return stress_counts(spark.read.schema("day date, stress_category string, submission string").parquet(f"{run}/feed"))
+
+
 # ---- Expected-result SQL (DuckDB dialect) --------------------------------------------
 
 def _window_counts_sql(seconds: int) -> str:
@@ -101,5 +134,8 @@ FROM tokens GROUP BY ALL
 
 FILE_STREAM_WORD_COUNT_SQL = _window_counts_sql(10)
 SOCKET_STREAM_WORD_COUNT_SQL = _window_counts_sql(5)
+LIVE_STRESS_COUNTS_SQL = STRESS_CATEGORY_COUNTS_SQL.replace(
+    "SELECT CASE", "SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS day, CASE", 1).replace(
+    "FROM survey_responses GROUP BY 1", "FROM (SELECT DISTINCT * FROM survey_responses) GROUP BY 1, 2")
 FILE_STREAM_RESTART_SQL = FILE_STREAM_WORD_COUNT_SQL
 STREAM_LINES_TO_TABLE_SQL = "SELECT line_id, file_name, timezone('UTC', arrived_at) AS arrived_at, value FROM feed_lines"

@@ -122,7 +122,7 @@ def survey_upload_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def school_of_upload(file_name: F.Column) -> F.Column:
     """The school code in an upload path ``uploads/school-<code>/...`` (NULL if absent)."""
-    code = F.regexp_extract(file_name, r"school-([0-9]+)/", 1)
+    code = F.regexp_extract(file_name, r"^uploads/school-([0-9]+)/", 1)
     return F.when(code != "", code.try_cast("bigint"))
 
 
@@ -169,7 +169,7 @@ SELECT file_name, CAST(count(*) AS BIGINT) AS total_lines, CAST(count(*) FILTER
 FROM k GROUP BY file_name
 """
 UPLOAD_VS_EXPORT_SQL = LINES_SQL + """
-, u AS (SELECT CAST(NULLIF(regexp_extract(file_name, 'school-([0-9]+)/', 1), '') AS BIGINT) AS school_id,
+, u AS (SELECT CAST(NULLIF(regexp_extract(file_name, '^uploads/school-([0-9]+)/', 1), '') AS BIGINT) AS school_id,
                count(*) AS n FROM k WHERE accepted GROUP BY 1),
 e AS (SELECT school_id, count(*) AS n FROM survey_responses GROUP BY 1)
 SELECT coalesce(u.school_id, e.school_id) AS school_id, CAST(coalesce(u.n, 0) AS BIGINT) AS uploaded_rows,

@@ -37,6 +37,12 @@ SURVEY_COLUMNS: tuple[str, ...] = (
 LABEL = "stress_level"
 FACTORS: tuple[str, ...] = SURVEY_COLUMNS[:-1]
 
+# The factors by theme: four questions each, in questionnaire order.
+FACTOR_GROUPS: dict[str, tuple[str, ...]] = {
+    name: FACTORS[4 * k : 4 * k + 4]
+    for k, name in enumerate(("psychological", "physiological", "environmental", "academic", "social"))
+}
+
 # Columns kept as integers when the survey is prepared: a binary flag and the label.
 UNSCALED: tuple[str, ...] = ("mental_health_history", "stress_level")
 SCALED: tuple[str, ...] = tuple(c for c in SURVEY_COLUMNS if c not in UNSCALED)
@@ -122,6 +128,9 @@ ARCHETYPE_RULES: tuple[TagRule, ...] = (
     TagRule("peer_pressure", 0.5, ">", 0.6, "high_pressure", "low_pressure"),
 )
 
+# Number of lifestyle clusters learned from the same six factors.
+LIFESTYLE_CLUSTERS = 5
+
 # Cohort thresholds on the prepared (scaled) survey.
 HIGH_ANXIETY = 0.7
 EXTREME = 0.8
