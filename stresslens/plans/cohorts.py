@@ -15,7 +15,7 @@ from stresslens.functions.banding import band, round_half_up, safe_ratio, segmen
 from stresslens.functions.parsing import is_plain_integer, trim_spaces
 from stresslens.operators.aggregates import cohort, count_where, frequencies
 from stresslens.operators.ranking import sample_n, top_k
-from stresslens.plans.prepared import PREPARED_SURVEY_SQL, prepared_survey
+from stresslens.plans.prepared import PREPARED_SURVEY_SQL, prepared_survey, survey_inputs, valid_answers
 from stresslens.recipes import (
     ARCHETYPE_RULES,
     EXTREME,
@@ -106,20 +106,25 @@ def vulnerable_students(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_vulnerable_record(spark: SparkSession, folder: str) -> DataFrame:
     """The vulnerable row with the smallest response_id as (position, field, raw text) rows."""
-    return first_vulnerable_record_of(
-        prepared_survey(spark, folder, ["stress_level", "social_support"], raw_prefix="raw_"))
+    columns = ["stress_level", "social_support"]
+    return first_vulnerable_record_of(prepared_survey(spark, folder, columns), *survey_inputs(spark, folder))
 
 
-def first_vulnerable_record_of(p: DataFrame) -> DataFrame:
-    """As :func:`first_vulnerable_record` over a prepared survey carrying ``raw_`` columns."""
-    raw_cols = [c for c in SURVEY_COLUMNS if "raw_" + c in p.columns]
-    rec = F.struct(_c(RESPONSE_KEY).alias("rid"), *[_c("raw_" + c).alias(c) for c in raw_cols])
-    first = cohort(p, vulnerable()).agg(F.min_by(rec, _c(RESPONSE_KEY)).alias("r")).filter(_c("r").isNotNull())
+def first_vulnerable_record_of(p: DataFrame, responses: DataFrame, ranges: dict[str, tuple[int, int]]) -> DataFrame:
+    """As :func:`first_vulnerable_record`, from a prepared survey and its raw table.
+
+    The response_id is found first, so the raw answers are read for that id only.  Should
+    several rows share it, the one with high stress and the least support is the vulnerable one.
+    """
+    first = cohort(p, vulnerable()).agg(F.min(RESPONSE_KEY)).first()[0]
+    same_id = responses.filter(_c(RESPONSE_KEY) == F.lit(first).cast("bigint"))
+    row = valid_answers(same_id, ranges, raw_prefix="raw_", columns=["stress_level", "social_support"]) \
+        .filter(_c("stress_level") == HIGH_STRESS).orderBy(_c("social_support").asc_nulls_last()).limit(1)
     fields = F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(c).alias("field_name"), _c("r")[c].alias("value"))
-        for i, c in enumerate(raw_cols)
+        F.struct(F.lit(i).alias("position"), F.lit(c).alias("field_name"), _c("raw_" + c).alias("value"))
+        for i, c in enumerate(SURVEY_COLUMNS)
     ])
-    return first.select(_c("r.rid").alias(RESPONSE_KEY), F.explode(fields).alias("f")).select(
+    return row.select(RESPONSE_KEY, F.explode(fields).alias("f")).select(
         RESPONSE_KEY, "f.position", "f.field_name", "f.value"
     )
 

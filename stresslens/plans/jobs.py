@@ -69,9 +69,9 @@ def grade_lab_report(spark: SparkSession, folder: str) -> DataFrame:
     return grade_lab_job(spark, folder, new_run_dir(spark, "grade_lab_report"))
 
 
-def _prepared_once(spark: SparkSession, folder: str, out_dir: str, raw_prefix: str | None = None) -> DataFrame:
+def _prepared_once(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     responses, ranges = survey_inputs(spark, folder, spread_rows=True)
-    write_parquet(prepare(responses, ranges, raw_prefix=raw_prefix), f"{out_dir}/prepared")
+    write_parquet(prepare(responses, ranges), f"{out_dir}/prepared")
     return spark.read.parquet(f"{out_dir}/prepared")
 
 
@@ -88,11 +88,11 @@ def survey_band_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def survey_cohort_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Prepare the survey once and write the cohort, segment and top-five tables."""
-    prepared = _prepared_once(spark, folder, out_dir, raw_prefix="raw_")
-    raw = read_table(spark, folder, "survey_responses")
+    prepared = _prepared_once(spark, folder, out_dir)
+    raw, ranges = survey_inputs(spark, folder)
     return write_outputs(spark, out_dir, {
         "stress_category_counts": cohorts.stress_category_counts_of(raw),
-        "first_vulnerable_record": cohorts.first_vulnerable_record_of(prepared),
+        "first_vulnerable_record": cohorts.first_vulnerable_record_of(prepared, raw, ranges),
         "top_performance_levels": cohorts.top_performance_levels_of(prepared),
         "archetype_counts": cohorts.archetype_counts_of(prepared),
         "ratio_histogram": cohorts.ratio_histogram_of(prepared),

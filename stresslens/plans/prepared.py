@@ -87,20 +87,18 @@ def scaling_bounds(responses: DataFrame, ranges: Mapping[str, tuple[int, int]],
 
 
 def prepare(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], formula: str = "divide",
-            keep: Iterable[str] = (), raw_prefix: str | None = None,
-            columns: Iterable[str] | None = None, counts: DataFrame | None = None) -> DataFrame:
+            keep: Iterable[str] = (), columns: Iterable[str] | None = None,
+            counts: DataFrame | None = None) -> DataFrame:
     """The prepared survey: scaled factors as doubles, the flag and the label as integers.
 
     ``columns`` limits the answers carried (and scanned) to those a query needs; the scaling
     bounds of those columns come from the counts of their distinct answers.
     """
     keep = list(keep)
-    valid = valid_answers(responses, ranges, keep, raw_prefix, columns)
+    valid = valid_answers(responses, ranges, keep, columns=columns)
     cols = answer_columns(responses, ranges, columns)
     fitted = scaling_bounds(responses, ranges, [c for c in cols if c in SCALED], counts)
     out = [F.col(RESPONSE_KEY), *[F.col(k) for k in keep]]
-    if raw_prefix is not None:
-        out += [F.col(raw_prefix + c) for c in answer_columns(responses, ranges)]
     for c in cols:
         if c in UNSCALED:
             out.append(F.col(c).cast("int").alias(c))
@@ -110,8 +108,7 @@ def prepare(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], formula
 
 
 def prepared_survey(spark: SparkSession, folder: str, columns: Iterable[str] | None = None,
-                    keep: Iterable[str] = (), raw_prefix: str | None = None,
-                    spread_rows: bool | None = None) -> DataFrame:
+                    keep: Iterable[str] = (), spread_rows: bool | None = None) -> DataFrame:
     """The prepared survey of the tables in ``folder`` (all answers, or just ``columns``).
 
     Rows are spread over the cores before parsing when all answers are prepared, unless
@@ -120,7 +117,7 @@ def prepared_survey(spark: SparkSession, folder: str, columns: Iterable[str] | N
     if spread_rows is None:
         spread_rows = columns is None
     responses, ranges = survey_inputs(spark, folder, spread_rows=spread_rows)
-    return prepare(responses, ranges, keep=keep, raw_prefix=raw_prefix, columns=columns)
+    return prepare(responses, ranges, keep=keep, columns=columns)
 
 
 def valid_answer_sql(c: str) -> str:
