@@ -121,6 +121,19 @@ def subtree_hashes(page: Page) -> list[int]:
     return out
 
 
+def _core(page: Page, landmark: str | None) -> tuple[int, int]:
+    """The range of pieces that no class name can take out of the article.
+
+    Page wrappers are often named after what stands beside the article ("has-sidebar").  The
+    core is the longest ``landmark`` element, of those with a main heading if there are any;
+    on a page without landmarks it is everything.
+    """
+    headings = [first for name, _, first, end in page.elements if name == "h1" and first < end]
+    found = [(any(first <= h < end for h in headings), sum(map(len, page.pieces[first:end])), first, end)
+             for name, _, first, end in page.elements if name == landmark]
+    return max(found)[2:] if found else (0, len(page.pieces))
+
+
 def main_text(page: Page, hashes: list[int], template: set[int]) -> str:
     """The article's blocks: white space inside a block as one space, blocks joined by \\n.
 
@@ -135,8 +148,9 @@ def main_text(page: Page, hashes: list[int], template: set[int]) -> str:
         if name == landmark:
             inside[first:end] = [True] * (end - first)
     article = list(inside) if landmark else [True] * n
+    core = _core(page, landmark)
     for name, marked, first, end in page.elements:
-        if name in _ASIDE or (marked and name not in ("body", "html", "article", "main")) \
+        if name in _ASIDE or (marked and name not in ("body", "html") and not (first <= core[0] and core[1] <= end)) \
                 or (name == "header" and not (first < n and inside[first])):
             article[first:end] = [False] * (end - first)
     repeated = [False] * n

@@ -15,7 +15,7 @@ from stresslens.llm.jaccard_join import similar_groups
 from stresslens.llm.line_dedup import drop_recurring_lines
 from stresslens.llm.packed_ids import document_digests, write_packed_ids
 from stresslens.llm.packing import pack_documents
-from stresslens.llm.page_text import extract_pages
+from stresslens.llm.page_text import extract_pages, main_text, parse
 from stresslens.llm.quality_classifier import keep_good_texts, score_quality, train_quality_model
 from stresslens.llm.quality_rules import apply_rules, train_line_model
 from stresslens.llm.repeated_spans import cut_repeats
@@ -200,6 +200,16 @@ def test_page_text_is_the_article(spark):
     assert all(found[k] == f"Text {k} of its own, long enough to matter" for k in range(10, 18))  # the site's repeated block goes
 
 
+def test_a_wrapper_named_after_its_sidebar_keeps_the_article():
+    comments = "<div id=comments><article class=comment-body><p>Nice one</article><article><p>So true, every word of it</article></div>"
+    html = ("<body class='search'><div class='page has-sidebar'><div class=sidebar><article class=teaser><p>Next</article></div>"
+            f"<article class='post comments-open'><h1>Title</h1><p>The article itself is longer than anything else</article>{comments}</div>")
+    page = parse(html)
+    assert main_text(page, [0] * len(page.elements), set()) == "Title\nThe article itself is longer than anything else"
+    page = parse(html.replace(" comments-open", ""))
+    assert main_text(page, [0] * len(page.elements), set()) == "Title\nThe article itself is longer than anything else"
+
+
 def test_empty_tables_give_empty_results(spark):
     docs, labels = documents(spark, []), spark.createDataFrame([], "doc_id long, quality int")
     path = new_run_dir(spark, "test-empty")
