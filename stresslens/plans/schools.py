@@ -10,13 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stresslens.functions.banding import format_fields, round_half_up
 from stresslens.plans.prepared import PREPARED_SURVEY_SQL, answer_columns, survey_inputs, valid_answers
 from stresslens.recipes import LABEL, SURVEY_COLUMNS
-from stresslens.sources.tables import read_table
+from stresslens.session import new_run_dir
+from stresslens.sources.tables import read_lines, read_table, run_sql
 
 # A submission whose export arrives more than this many seconds after it was sent is late.
 LATE_AFTER_SECONDS = 3600
 
+SCHOOL_FIGURES = """
+SELECT coalesce(CAST(school_id AS STRING), 'unknown') AS school, mean_stress, stress_answers
+FROM school_stress WHERE stress_answers > 0
+"""
+
 
 def stress_by_school(spark: SparkSession, folder: str) -> DataFrame:
     """Per school (NULL is a group): rows, rows with every answer valid, valid stress answers
@@ -35,6 +42,16 @@ def stress_by_school(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def school_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The schools' stress as a plain text report, written as text files and read back: a line
+    per school with its mean stress to two decimals and its valid stress answers, in columns."""
+    schools = run_sql(spark, SCHOOL_FIGURES, school_stress=stress_by_school(spark, folder))
+    mean = format_fields([round_half_up("mean_stress")], places=2, width=6)
+    path = new_run_dir(spark, "school_report_lines")
+    schools.select(F.concat_ws(" ", F.format_string("%-10s", "school"), mean, F.col("stress_answers"))).write.text(path)
+    return read_lines(spark, path)
+
+
 def utc_day(instant: str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
@@ -62,6 +79,12 @@ SELECT v.school_id, CAST(count(*) AS BIGINT) AS responses,
        CAST(count(v.stress_level) AS BIGINT) AS stress_answers, avg(v.stress_level) AS mean_stress
 FROM valid v GROUP BY v.school_id
 """
+SCHOOL_REPORT_LINES_SQL = f"""
+WITH s AS (SELECT coalesce(CAST(school_id AS VARCHAR), 'unknown') AS school, stress_answers,
+                  CAST(CAST(round(CAST(mean_stress AS DECIMAL(38, 12)), 2) AS DECIMAL(10, 2)) AS VARCHAR) AS mean
+           FROM ({STRESS_BY_SCHOOL_SQL}) WHERE stress_answers > 0)
+SELECT format('{{:<10}} {{:<6}} {{}}', school, mean, stress_answers) AS value FROM s
+"""
 LATE_SUBMISSIONS_SQL = f"""
 SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS submitted_on, CAST(count(*) AS BIGINT) AS responses,
        CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(submitted_at) > {LATE_AFTER_SECONDS * 1_000_000})

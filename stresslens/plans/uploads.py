@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stresslens.functions.parsing import PLAIN_INTEGER
-from stresslens.functions.text import split_fields, strip_line_end
+from stresslens.functions.text import fields_at, split_fields, strip_line_end
 from stresslens.recipes import SURVEY_COLUMNS
 from stresslens.session import new_run_dir
 from stresslens.sources.sinks import read_part, write_split
-from stresslens.sources.tables import read_table
+from stresslens.sources.tables import drop_header, read_table
 
 _KEYS = ["line_id", "file_name", "line_no"]
 SALTS = 16
@@ -120,6 +120,18 @@ def survey_upload_counts(spark: SparkSession, folder: str) -> DataFrame:
     return upload_counts(read_table(spark, folder, "survey_lines"))
 
 
+def upload_stress_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """What schools upload as stress level: every text that stands last in a line, and how often.
+
+    Malformed lines count too, so misplaced columns and foreign codes show up here.  Lines
+    that repeat the standard header are left out.
+    """
+    lines = read_table(spark, folder, "survey_lines").select(strip_line_end("value").alias("value"))
+    answers = drop_header(lines, ",".join(SURVEY_COLUMNS))
+    return answers.select(*fields_at(split_fields("value"), {"stress_label": -1})) \
+        .groupBy("stress_label").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def school_of_upload(file_name: F.Column) -> F.Column:
     """The school code in an upload path ``uploads/school-<code>/...`` (NULL if absent)."""
     code = F.regexp_extract(file_name, r"^uploads/school-([0-9]+)/", 1)
@@ -168,6 +180,11 @@ SELECT file_name, CAST(count(*) AS BIGINT) AS total_lines, CAST(count(*) FILTER
        CAST(count(*) FILTER (WHERE NOT is_header AND NOT accepted) AS BIGINT) AS rejected_lines
 FROM k GROUP BY file_name
 """
+UPLOAD_STRESS_LABELS_SQL = f"""
+WITH v AS (SELECT regexp_replace(regexp_replace(value, '\\r$', ''), ',+$', '') AS value FROM survey_lines)
+SELECT string_split(value, ',')[-1] AS stress_label, count(*) AS lines
+FROM v WHERE value <> '{",".join(SURVEY_COLUMNS)}' GROUP BY 1
+"""
 UPLOAD_VS_EXPORT_SQL = LINES_SQL + """
 , u AS (SELECT CAST(NULLIF(regexp_extract(file_name, '^uploads/school-([0-9]+)/', 1), '') AS BIGINT) AS school_id,
                count(*) AS n FROM k WHERE accepted GROUP BY 1),

@@ -1,4 +1,7 @@
-"""Writers and the read-back check that a written table holds exactly the computed rows."""
+"""Writers and the read-back check that a written table holds exactly the computed rows.
+
+A writer never replaces what is already at its path: it fails, so no output is lost.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV with a header line; ``overwrite`` replaces an earlier output."""
-    df.write.mode(mode).option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV with a header line."""
+    df.write.option("header", True).csv(path)
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -17,9 +20,9 @@ def read_csv_back(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a Parquet table."""
-    df.write.mode(mode).parquet(path)
+def write_parquet(df: DataFrame, path: str, append: bool = False) -> None:
+    """Write ``df`` as a Parquet table, or ``append`` it to the one at ``path``."""
+    df.write.mode("append" if append else "error").parquet(path)
 
 
 def write_split(df: DataFrame, path: str, by: str) -> StructType:
@@ -28,7 +31,7 @@ def write_split(df: DataFrame, path: str, by: str) -> StructType:
     One pass over the data produces every part.  Returns the schema to read parts back with
     :func:`read_part`, which also works for parts that received no rows.
     """
-    df.write.mode("overwrite").partitionBy(by).parquet(path)
+    df.write.partitionBy(by).parquet(path)
     return StructType([f for f in df.schema.fields if f.name != by] + [df.schema[by]])
 
 

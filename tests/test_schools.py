@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, same_rows
-from stresslens.plans import schools
+from stresslens.plans import schools, uploads
 
 CASES = [
     (schools.stress_by_school, schools.STRESS_BY_SCHOOL_SQL),
     (schools.late_submissions, schools.LATE_SUBMISSIONS_SQL),
+    (schools.school_report_lines, schools.SCHOOL_REPORT_LINES_SQL),
+    (uploads.upload_stress_labels, uploads.UPLOAD_STRESS_LABELS_SQL),
 ]
 
 

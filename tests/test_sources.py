@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stresslens.functions import fields_at, format_fields, split_fields, trim_all
@@ -33,7 +34,8 @@ def test_csv_round_trip_strings_inferred_and_typed(spark):
     df = from_rows(spark, rows, "id int, name string, grade double, passed boolean")
     path = os.path.join(_tmp(), "grades")
     write_csv(df, path)
-    write_csv(df, path)  # replaces the earlier output
+    with pytest.raises(AnalysisException):  # an earlier output is never replaced
+        write_csv(df.limit(1), path)
     assert read_csv(spark, path).dtypes == [("id", "string"), ("name", "string"), ("grade", "string"), ("passed", "string")]
     inferred = read_csv(spark, path, infer=True)
     assert dict(inferred.dtypes)["grade"] == "double"
