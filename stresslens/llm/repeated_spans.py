@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stresslens.llm.arrow_text import Fingerprints, Texts, mix, runs, slices, texts_of
+from stresslens.operators.ranking import number_rows
 from stresslens.session import new_run_dir
 
 LENGTH = 100
@@ -162,17 +163,38 @@ def repeated_strings(spark: SparkSession, documents: DataFrame, length: int, whe
         .groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("cuts"))
 
 
+def _keyed(spark: SparkSession, documents: DataFrame, where: str) -> tuple[DataFrame, DataFrame]:
+    """The documents with a unique ``key`` in the order of doc_id, and each key's text once.
+
+    Usually doc_id is the key.  Where it is missing or shared by rows, all distinct pairs of
+    doc_id and text are numbered instead; for that only their fingerprints are sorted.
+    """
+    if documents.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return documents.withColumn("key", F.col("doc_id")), documents
+    rows = documents.withColumn("print", F.xxhash64("text"))
+    numbers = number_rows(rows.select("doc_id", "print").distinct(), ["doc_id", "print"], "key") \
+        .select("key", F.col("doc_id").alias("id"), F.col("print").alias("text_print"))
+    rows.join(numbers, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("print") == F.col("text_print"))) \
+        .select("doc_id", "text", "key").write.parquet(f"{where}/keyed")
+    rows = spark.read.parquet(f"{where}/keyed")
+    rows.dropDuplicates(["key"]).select(F.col("key").alias("doc_id"), "text").write.parquet(f"{where}/distinct")
+    return rows, spark.read.parquet(f"{where}/distinct")
+
+
 def cut_repeats(spark: SparkSession, documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document the bytes left (``kept``) without those in a repeated string.
 
     A byte goes when a string of ``length`` bytes over it also starts earlier: in a document
     with a smaller doc_id, or earlier in the same one.  Strings never cross documents and are
     judged on the input.  ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs) come with
-    it.  A NULL text counts as empty.  doc_id must be unique and not NULL.
+    it.  A NULL text counts as empty, a NULL doc_id as the smallest.  Rows with the same doc_id
+    and text are one document and all get its result; rows that share a doc_id but not the
+    text are documents next to each other.
     """
     where = new_run_dir(spark, "repeated-spans")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    cuts = repeated_strings(spark, documents, length, where)
+    documents, distinct = _keyed(spark, documents, where)
+    cuts = repeated_strings(spark, distinct, length, where).withColumnRenamed("doc_id", "key")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "text"):
@@ -190,5 +212,5 @@ def cut_repeats(spark: SparkSession, documents: DataFrame, length: int = LENGTH)
                  pa.array(np.diff(np.searchsorted(begins, texts.bounds))), pa.array(kept, pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return documents.join(cuts, "doc_id", "left") \
+    return documents.join(cuts, "key", "left") \
         .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

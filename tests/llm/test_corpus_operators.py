@@ -81,6 +81,15 @@ def test_repeated_spans_equal_brute_force(spark, texts):
             (kept, len(data), sum(gone), len(re.findall(b"\x01+", bytes(gone))))
 
 
+def test_repeated_rows_are_one_document(spark):
+    rng = random.Random(6)
+    a, b, c = (prose(rng, 30) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a + c), (None, b), (3, b), (4, None), (4, None), (5, c), (5, b + "tail")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = collections.Counter((r["doc_id"], bytes(r["kept"]).decode()) for r in cut_repeats(spark, docs, 40).collect())
+    assert kept == collections.Counter([(1, a), (1, a), (2, c), (None, b), (3, ""), (4, ""), (4, ""), (5, ""), (5, "tail")])
+
+
 def test_packed_ids_and_sequences_hold_every_token(spark, texts):
     library = Tokenizer.from_file(tokenizer_path())
     ids = [e.ids for e in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
