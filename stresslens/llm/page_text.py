@@ -1,9 +1,10 @@
 """Main text of web pages, by removing what a site repeats on its pages.
 
 Every element of a page is hashed with all that it contains.  Spark counts these subtrees
-per host; a subtree found on many pages of its host is part of the site's template (menus,
-notices, footers) and is deleted.  Elements whose name or class marks them as something
-other than the article go as well, since a small site does not repeat enough to show them.
+per host; a subtree found on several pages of its host that differ otherwise is part of the
+site's template (menus, notices, footers) and is deleted, wherever it stands.  Elements whose
+name or class marks them as something other than the article go as well, since a small site
+does not repeat enough to show them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from stresslens.session import new_run_dir
 
 MIN_PAGES = 5
 MIN_PAGE_SHARE = 0.05
+# Fewer words than this, outside links, also recur by chance: "Two eggs", "Yes."
+CHANCE_WORDS = 8
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -112,15 +115,37 @@ def _is_marked(attributes: str) -> bool:
 
 
 def subtree_hashes(page: Page) -> list[int]:
-    """A signed 64-bit hash of every element's name and text; 0 for elements without text."""
+    """A signed 64-bit hash of every element's name and text; odd if the text may recur by chance.
+
+    It is 0 for elements without text and for short table cells, which mean nothing without their row.
+    """
+    linked = [False] * len(page.pieces)
+    for name, _, first, end in page.elements:
+        if name == "a":
+            linked[first:end] = [True] * (end - first)
+    digests, words, plain = [], [0], [0]  # the latter two: words, and words outside links, before each piece
+    for piece, link in zip(page.pieces, linked):
+        split = piece.split()
+        digests.append(xxhash.xxh64_digest(" ".join(split).encode("utf-8", "surrogatepass")) if split else b"")
+        count = len(split) if len(split) >= CHANCE_WORDS else sum(map(_has_word, split))
+        words.append(words[-1] + count)
+        plain.append(plain[-1] + (0 if link else count))
     out = []
     for name, _, first, end in page.elements:
-        inside = " ".join("\x00".join(page.pieces[first:end]).split())
-        value = xxhash.xxh64_intdigest(f"{name}\x00{inside}".encode("utf-8", "surrogatepass")) if inside.strip("\x00 ") else 0
+        n = words[end] - words[first]
+        if not n or (name in ("td", "th") and n < CHANCE_WORDS):
+            out.append(0)
+            continue
+        value = xxhash.xxh64_intdigest(name.encode() + b"\x00" + b"".join(digests[first:end]))
+        value = (value | 1) if 0 < plain[end] - plain[first] < CHANCE_WORDS else (value & ~1) or 2
         out.append(value - (1 << 64) if value >> 63 else value)
     return out
 
 
+def _has_word(text: str) -> bool:
+    return any(map(str.isalnum, text))
+
+
 def _core(page: Page, landmark: str | None) -> tuple[int, int]:
     """The range of pieces that no class name can take out of the article.
 
@@ -137,9 +162,9 @@ def _core(page: Page, landmark: str | None) -> tuple[int, int]:
 def main_text(page: Page, hashes: list[int], template: set[int]) -> str:
     """The article's blocks: white space inside a block as one space, blocks joined by \\n.
 
-    Template subtrees are deleted, except inside an element that the page itself marks as its
-    article.  Without such an element, a page that would lose more than half of its text
-    keeps it: it is a copy of other pages, not the site's template.
+    Template subtrees are deleted, but never a part of a block: a link or a bold word that
+    other pages have too belongs to its sentence.  A page without a marked article that would
+    lose more than half of its text keeps it.
     """
     n = len(page.pieces)
     inside = [False] * n
@@ -147,19 +172,22 @@ def main_text(page: Page, hashes: list[int], template: set[int]) -> str:
     for name, _, first, end in page.elements:
         if name == landmark:
             inside[first:end] = [True] * (end - first)
-    article = list(inside) if landmark else [True] * n
+    article = [True] * n
     core = _core(page, landmark)
     for name, marked, first, end in page.elements:
         if name in _ASIDE or (marked and name not in ("body", "html") and not (first <= core[0] and core[1] <= end)) \
                 or (name == "header" and not (first < n and inside[first])):
             article[first:end] = [False] * (end - first)
-    repeated = [False] * n
-    for (_, _, first, end), value in zip(page.elements, hashes):
-        if value and value in template:
-            repeated[first:end] = [not part for part in inside[first:end]]
-    size = lambda flags: sum(len(p) for p, a, f in zip(page.pieces, article, flags) if a and f)
-    if 2 * size(repeated) <= size([True] * n):
-        article = [a and not r for a, r in zip(article, repeated)]
+    if template:
+        repeated = [False] * n
+        for (_, _, first, end), value in zip(page.elements, hashes):
+            if value in template:
+                repeated[first:end] = [True] * (end - first)
+        own = {b for p, b, a, r in zip(page.pieces, page.blocks, article, repeated) if a and not r and _has_word(p)}
+        gone = {b for b, r in zip(page.blocks, repeated) if r} - own
+        size = lambda blocks: sum(len(p) for p, b, a in zip(page.pieces, page.blocks, article) if a and b in blocks)
+        if landmark or 2 * size(gone) <= size(set(page.blocks)):
+            article = [a and b not in gone for a, b in zip(article, page.blocks)]
     blocks: dict[int, list[str]] = {}
     for piece, block, keep in zip(page.pieces, page.blocks, article):
         if keep:
@@ -168,24 +196,34 @@ def main_text(page: Page, hashes: list[int], template: set[int]) -> str:
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_PAGE_SHARE) -> DataFrame:
-    """Per page (``page_id``, ``url``) the hashes of its subtrees that recur on its host.
+    """Per page (``page``) the hashes of its subtrees that recur on its host.
 
-    A subtree recurs when at least ``min_pages`` pages and ``min_share`` of the host's pages have it.
+    A subtree recurs when at least ``min_pages`` pages with different texts, and ``min_share`` of
+    the host's, have it, so copies
+    of one page count once and keep their article.  A text so short that it may recur by chance
+    must be on half of the host's pages as well.
     """
 
     def hash_elements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in slices(batches, "html"):
-            found = [sorted({0, *subtree_hashes(parse(html or ""))}) for html in rows.column("html").to_pylist()]
+            found, contents = [], []
+            for html in rows.column("html").to_pylist():
+                page = parse(html or "")
+                found.append(sorted({0, *subtree_hashes(page)}))
+                text = main_text(page, [], set()).encode("utf-8", "surrogatepass")
+                contents.append(xxhash.xxh64_intdigest(text) >> 1)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("page"), rows.column("host"), pa.array(found, pa.list_(pa.int64()))], ["page", "host", "subtrees"])
-
-    subtrees = pages.select(_page().alias("page"), host().alias("host"), "html") \
-        .mapInArrow(hash_elements, "page long, host string, subtrees array<long>") \
-        .select("page", "host", F.explode("subtrees").alias("subtree"))
-    counts = subtrees.groupBy("host", "subtree").count()  # subtree 0 is on every page: it counts the host's pages
-    sizes = counts.filter("subtree = 0").select("host", F.col("count").alias("pages"))
+                [rows.column("page"), rows.column("host"), pa.array(contents, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+                ["page", "host", "content", "subtrees"])
+
+    subtrees = pages.select(_page().alias("page"), F.xxhash64(host()).alias("host"), "html") \
+        .mapInArrow(hash_elements, "page long, host long, content long, subtrees array<long>") \
+        .select("page", "host", "content", F.explode("subtrees").alias("subtree"))
+    counts = subtrees.groupBy("host", "subtree").agg(F.count_distinct("content").alias("count"))
+    sizes = counts.filter("subtree = 0").select("host", F.col("count").alias("pages"))  # subtree 0 is on every page
     common = counts.filter((F.col("subtree") != 0) & (F.col("count") >= min_pages)).join(sizes, "host") \
-        .filter(F.col("count") >= min_share * F.col("pages")).select("host", "subtree")
+        .filter(F.col("count") >= min_share * F.col("pages")) \
+        .filter((F.col("subtree") % 2 == 0) | (2 * F.col("count") >= F.col("pages"))).select("host", "subtree")
     return subtrees.join(common, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
 
 

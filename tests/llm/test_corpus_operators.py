@@ -209,6 +209,25 @@ def test_page_text_is_the_article(spark):
     assert all(found[k] == f"Text {k} of its own, long enough to matter" for k in range(10, 18))  # the site's repeated block goes
 
 
+def page_texts(spark, htmls):
+    rows = [(k, f"http://a.example/{k}", html) for k, html in enumerate(htmls)]
+    found = extract_pages(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found)]
+
+
+def test_what_a_site_repeats_goes_inside_the_article_too(spark):
+    rng = random.Random(8)
+    own = [prose(rng, 20) for _ in range(12)]
+    box = f"<div class=x1><p>{prose(rng, 12)}</p></div>"
+    score = "<table><tr><td>{}</td><td>0</td></tr></table>"
+    pages = [f"<main><p>{o} <a>Spark</a> too</p>{box}{score.format(o)}</main>" for o in own]
+    assert page_texts(spark, pages) == [f"{o} Spark too\n{o}\n0" for o in own]
+    teasers = [f"<div><p>{o}</p></div><article>{box}</article>" for o in own]
+    assert page_texts(spark, teasers) == own  # the text is in a plain element and only the teaser is an article
+    copies = [f"<article><p>{own[0]}</p><p>{own[1]}</p></article><div class=ad>{o}</div>" for o in own]
+    assert page_texts(spark, copies) == [f"{own[0]}\n{own[1]}"] * 12
+
+
 def test_a_wrapper_named_after_its_sidebar_keeps_the_article():
     comments = "<div id=comments><article class=comment-body><p>Nice one</article><article><p>So true, every word of it</article></div>"
     html = ("<body class='search'><div class='page has-sidebar'><div class=sidebar><article class=teaser><p>Next</article></div>"
