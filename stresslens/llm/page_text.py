@@ -23,7 +23,6 @@ from stresslens.llm.arrow_text import slices
 from stresslens.session import new_run_dir
 
 MIN_PAGES = 5
-MIN_PAGE_SHARE = 0.05
 # Fewer words than this, outside links, also recur by chance: "Two eggs", "Yes."
 CHANCE_WORDS = 8
 
@@ -163,8 +162,7 @@ def main_text(page: Page, hashes: list[int], template: set[int]) -> str:
     """The article's blocks: white space inside a block as one space, blocks joined by \\n.
 
     Template subtrees are deleted, but never a part of a block: a link or a bold word that
-    other pages have too belongs to its sentence.  A page without a marked article that would
-    lose more than half of its text keeps it.
+    other pages have too belongs to its sentence.
     """
     n = len(page.pieces)
     inside = [False] * n
@@ -185,9 +183,7 @@ def main_text(page: Page, hashes: list[int], template: set[int]) -> str:
                 repeated[first:end] = [True] * (end - first)
         own = {b for p, b, a, r in zip(page.pieces, page.blocks, article, repeated) if a and not r and _has_word(p)}
         gone = {b for b, r in zip(page.blocks, repeated) if r} - own
-        size = lambda blocks: sum(len(p) for p, b, a in zip(page.pieces, page.blocks, article) if a and b in blocks)
-        if landmark or 2 * size(gone) <= size(set(page.blocks)):
-            article = [a and b not in gone for a, b in zip(article, page.blocks)]
+        article = [a and b not in gone for a, b in zip(article, page.blocks)]
     blocks: dict[int, list[str]] = {}
     for piece, block, keep in zip(page.pieces, page.blocks, article):
         if keep:
@@ -195,11 +191,10 @@ def main_text(page: Page, hashes: list[int], template: set[int]) -> str:
     return "\n".join(line for pieces in blocks.values() if (line := " ".join("".join(pieces).split())))
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_PAGE_SHARE) -> DataFrame:
+def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per page (``page``) the hashes of its subtrees that recur on its host.
 
-    A subtree recurs when at least ``min_pages`` pages with different texts, and ``min_share`` of
-    the host's, have it, so copies
+    A subtree recurs when at least ``min_pages`` pages with different texts have it, so copies
     of one page count once and keep their article.  A text so short that it may recur by chance
     must be on half of the host's pages as well.
     """
@@ -222,7 +217,6 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     counts = subtrees.groupBy("host", "subtree").agg(F.count_distinct("content").alias("count"))
     sizes = counts.filter("subtree = 0").select("host", F.col("count").alias("pages"))  # subtree 0 is on every page
     common = counts.filter((F.col("subtree") != 0) & (F.col("count") >= min_pages)).join(sizes, "host") \
-        .filter(F.col("count") >= min_share * F.col("pages")) \
         .filter((F.col("subtree") % 2 == 0) | (2 * F.col("count") >= F.col("pages"))).select("host", "subtree")
     return subtrees.join(common, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
 

@@ -228,6 +228,14 @@ def test_what_a_site_repeats_goes_inside_the_article_too(spark):
     assert page_texts(spark, copies) == [f"{own[0]}\n{own[1]}"] * 12
 
 
+def test_long_notices_and_rare_menus_go_from_plain_pages(spark):
+    rng = random.Random(9)
+    own = [prose(rng, 10) for _ in range(130)]
+    notice, menu = (f"<div><p>{prose(rng, 40)}</p></div>" for _ in range(2))
+    pages = [f"{notice}<div><p>{o}</p></div>{menu if k < 6 else ''}" for k, o in enumerate(own)]
+    assert page_texts(spark, pages) == own
+
+
 def test_a_wrapper_named_after_its_sidebar_keeps_the_article():
     comments = "<div id=comments><article class=comment-body><p>Nice one</article><article><p>So true, every word of it</article></div>"
     html = ("<body class='search'><div class='page has-sidebar'><div class=sidebar><article class=teaser><p>Next</article></div>"
