@@ -2,8 +2,8 @@
 
 Lines are parsed like log messages, by a tree of fixed depth: the number of tokens, then the
 leading tokens, lead to a leaf.  Within a leaf, a token that few of its lines share at that
-position is a variable field.  What remains is the line's template; templates found in many
-documents are boilerplate.  Everything is DataFrame operations: only leaves that recur carry
+position is a variable field.  What remains is the line's template; templates found beside
+many different texts are boilerplate.  Everything is DataFrame operations: only leaves that recur carry
 text further, and every count is combined before it is shuffled.
 """
 
@@ -34,17 +34,19 @@ def _kept(df: DataFrame, spark: SparkSession, where: str) -> DataFrame:
 
 
 def parse_lines(documents: DataFrame) -> DataFrame:
-    """Every line that is not blank: its document, place, leaf of the tree, fingerprint and tokens."""
+    """Every line that is not blank: its document, place, size, first and last tokens, fingerprint and tokens."""
     return documents.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("at", "raw")) \
         .filter(F.col("raw").rlike(r"[^ \t\x0B\f\r]")) \
         .select("document", "at", _tokens(F.col("raw")).alias("tokens")) \
         .withColumn("split", F.split("tokens", " ")) \
-        .select("document", "at", F.xxhash64(F.size("split"), F.slice("split", 1, DEPTH)).alias("leaf"),
+        .select("document", "at", F.size("split").alias("size"), F.xxhash64(F.slice("split", 1, DEPTH)).alias("head"),
+                F.hash(F.slice(F.reverse("split"), 1, DEPTH)).alias("tail"),
                 F.xxhash64("tokens").alias("line"), "tokens")
 
 
-def recurring_lines(lines: DataFrame, spark: SparkSession, where: str, min_documents: int) -> DataFrame:
-    """``leaf`` and ``line`` of all lines whose template is found in ``min_documents`` documents."""
+def shared_lines(lines: DataFrame, spark: SparkSession, where: str, min_documents: int) -> DataFrame:
+    """``leaf``, ``line`` and ``template`` of all lines that have most of their tokens from
+    ``min_documents`` documents; copies of one document count as well."""
     counts = lines.groupBy("leaf", "line").agg(F.count_distinct("document").alias("documents"),
                                                F.min(F.struct("document", "at")).alias("seen"))
     counts = _kept(counts, spark, f"{where}/counts")
@@ -63,10 +65,30 @@ def recurring_lines(lines: DataFrame, spark: SparkSession, where: str, min_docum
         .groupBy("leaf", "line", "documents").agg(
             F.xxhash64(F.sort_array(F.collect_list(F.when(fixed, F.struct("at", "token"))))).alias("template"),
             F.avg(fixed.cast("int")).alias("fixed")).filter("fixed >= 0.5")
-    common = templates.groupBy("leaf", "template").agg(F.sum("documents").alias("total")).filter(F.col("total") >= min_documents)
-    by_template = templates.join(common, ["leaf", "template"]).select("leaf", "line")
-    verbatim = found.filter(F.col("documents") >= min_documents).select("leaf", "line")
-    return _kept(by_template.union(verbatim).distinct(), spark, f"{where}/recurring")
+    verbatim = found.filter(F.col("documents") >= min_documents).select("leaf", "line", F.lit(None).cast("long").alias("template"))
+    shared = templates.select("leaf", "line", "template").union(verbatim).groupBy("leaf", "line").agg(F.max("template").alias("template"))
+    return _kept(shared.select("leaf", "line", F.xxhash64("leaf", F.coalesce("template", "line")).alias("template")),
+                 spark, f"{where}/shared")
+
+
+def recurring_places(lines: DataFrame, shared: DataFrame, spark: SparkSession, where: str, min_documents: int) -> DataFrame:
+    """``document`` and ``at`` of all lines whose template stands beside ``min_documents`` different texts.
+
+    The text beside them is what a document has besides shared lines and edited forms of them,
+    which start or end alike.  Copies and near copies of a document have none or the same, so they
+    count once.
+    """
+    places = _kept(lines.select("document", "at", "head", "tail", "leaf", "line").join(shared, ["leaf", "line"])
+                   .select("document", "at", "head", "tail", "template"), spark, f"{where}/places")
+    heads = _kept(places.select("head").distinct(), spark, f"{where}/heads")
+    tails = _kept(places.select("tail").distinct(), spark, f"{where}/tails")
+    own = lines.select("document", "head", "tail").join(heads, "head", "left_anti").join(tails, "tail", "left_anti") \
+        .groupBy("document").agg(F.min("head").alias("own"))
+    beside = places.groupBy("document").agg(F.collect_set("template").alias("templates")).join(own, "document", "left") \
+        .select(F.coalesce("own", F.lit(0)).alias("own"), F.explode("templates").alias("template"))
+    recurring = _kept(beside.groupBy("template").agg(F.count_distinct("own").alias("texts"))
+                      .filter(F.col("texts") >= min_documents).select("template"), spark, f"{where}/recurring")
+    return places.join(recurring, "template").select("document", "at")
 
 
 def _document() -> Column:
@@ -77,21 +99,20 @@ def _document() -> Column:
 def drop_recurring_lines(spark: SparkSession, documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The documents with recurring lines cut out of ``text``; rows and other columns stay.
 
-    A template recurs when at least ``min_documents`` documents have it.  A document that has
-    more than half of its characters in recurring lines is a copy of other documents rather
-    than a text with boilerplate; it is left whole for document-level deduplication.  NULL
-    texts stay NULL.  Repeated rows are treated alike and all stay.
+    A template recurs when at least ``min_documents`` documents with different texts have it.
+    Copies of one document count once: they keep its lines, for document-level deduplication.
+    A document of nothing but boilerplate is left with an empty text.  NULL texts stay NULL.
+    Repeated rows are treated alike and all stay.
     """
     where = new_run_dir(spark, "line-dedup")
-    lines = _kept(parse_lines(documents), spark, f"{where}/parsed")
-    recurring = recurring_lines(lines, spark, where, min_documents)
-    cuts = lines.select("document", "at", "leaf", "line").join(recurring, ["leaf", "line"]) \
+    lines = _kept(parse_lines(documents), spark, f"{where}/parsed").withColumn("leaf", F.xxhash64("size", "head"))
+    shared = shared_lines(lines, spark, where, min_documents)
+    cuts = recurring_places(lines, shared, spark, where, min_documents) \
         .groupBy("document").agg(F.collect_set("at").alias("cuts"))
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(F.col("__row.cuts"), i)), "\n")
     columns = documents.columns
     row = documents.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("__doc"), _document().alias("__key"), "text")
-    joined = row.join(cuts.select(F.col("document").alias("__key"), F.struct("cuts").alias("__row")), "__key", "left") \
-        .withColumn("__left", F.when(F.col("__row").isNull(), F.col("text")).otherwise(left))
-    text = F.when(2 * F.length("__left") >= F.length("text"), F.col("__left")).otherwise(F.col("text"))
+    joined = row.join(cuts.select(F.col("document").alias("__key"), F.struct("cuts").alias("__row")), "__key", "left")
+    text = F.when(F.col("__row").isNull(), F.col("text")).otherwise(left)
     return joined.select(*(text.alias(c) if c == "text" else F.col(f"__doc.`{c}`").alias(c) for c in columns))

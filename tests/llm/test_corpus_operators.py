@@ -165,6 +165,16 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert drop_recurring_lines(spark, docs).columns == docs.columns
 
 
+def test_long_notices_go_from_short_documents(spark):
+    rng = random.Random(3)
+    own = [prose(rng, 6) for _ in range(12)]
+    notice = f"{prose(rng, 30)}\n{prose(rng, 40)}"
+    copy = "\n".join(prose(rng, 20) for _ in range(4))
+    edited = [copy.replace(copy.split()[k], f"edit{'abcdefghijkl'[k - 5]}") for k in range(5, 17)]  # near copies
+    docs = documents(spark, [*(f"{o}\n{notice}" for o in own), *[f"{copy}\n{notice}"] * 15, *edited, notice])
+    assert [r["text"] for r in sorted(drop_recurring_lines(spark, docs).collect())] == [*own, *[copy] * 15, *edited, ""]
+
+
 def test_rules_count_like_plain_python(spark, texts):
     labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
     docs = documents(spark, [*texts, "a b a b a b\n\na b\n a b\na b", "# * $\n| <x>"])
