@@ -17,6 +17,8 @@ from stresslens.session import new_run_dir
 MIN_DOCUMENTS = 10
 DEPTH = 3
 FIELD_SHARE = 0.1
+# Lines with fewer fixed tokens after the leading ones recur only verbatim or with digit fields
+MIN_FIXED = 3
 _WILD = "<*>"
 
 
@@ -61,10 +63,11 @@ def shared_lines(lines: DataFrame, spark: SparkSession, where: str, min_document
     support = tokens.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("support")) \
         .filter((F.col("support") >= min_documents) & (F.col("token") != _WILD))
     fixed = F.coalesce(F.col("support") >= FIELD_SHARE * F.col("in_leaf"), F.lit(False))
+    later = F.when(F.col("at") >= DEPTH, fixed.cast("int"))  # all lines of a leaf have the leading tokens
     templates = tokens.join(support, ["leaf", "at", "token"], "left") \
         .groupBy("leaf", "line", "documents").agg(
             F.xxhash64(F.sort_array(F.collect_list(F.when(fixed, F.struct("at", "token"))))).alias("template"),
-            F.avg(fixed.cast("int")).alias("fixed")).filter("fixed >= 0.5")
+            F.avg(later).alias("fixed"), F.sum(later).alias("n_fixed")).filter((F.col("fixed") >= 0.5) & (F.col("n_fixed") >= MIN_FIXED))
     verbatim = found.filter(F.col("documents") >= min_documents).select("leaf", "line", F.lit(None).cast("long").alias("template"))
     shared = templates.select("leaf", "line", "template").union(verbatim).groupBy("leaf", "line").agg(F.max("template").alias("template"))
     return _kept(shared.select("leaf", "line", F.xxhash64("leaf", F.coalesce("template", "line")).alias("template")),

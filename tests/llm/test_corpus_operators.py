@@ -175,6 +175,15 @@ def test_long_notices_go_from_short_documents(spark):
     assert [r["text"] for r in sorted(drop_recurring_lines(spark, docs).collect())] == [*own, *[copy] * 15, *edited, ""]
 
 
+def test_lines_that_only_start_alike_stay(spark):
+    rng = random.Random(6)
+    own = [prose(rng, 20) for _ in range(12)]
+    short = [f"There is no {prose(rng, 1)} way" for _ in own]
+    notice = [f"Sent from the phone of {prose(rng, 1)} with kind regards" for _ in own]
+    docs = documents(spark, ["\n".join(lines) for lines in zip(own, short, notice)])
+    assert [r["text"] for r in sorted(drop_recurring_lines(spark, docs).collect())] == [f"{o}\n{s}" for o, s in zip(own, short)]
+
+
 def test_rules_count_like_plain_python(spark, texts):
     labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
     docs = documents(spark, [*texts, "a b a b a b\n\na b\n a b\na b", "# * $\n| <x>"])
