@@ -14,6 +14,7 @@ from stresslens.llm.page_text import extract_pages
 from stresslens.llm.quality_classifier import score_quality, train_quality_model
 from stresslens.llm.quality_rules import apply_rules, train_line_model
 from stresslens.llm.repeated_spans import cut_repeats
+from stresslens.llm.secret_scan import KINDS, find_secrets
 from stresslens.llm.token_counts import count_tokens, piece_model_path
 from stresslens.llm.tokenizing import tokenizer_path
 from stresslens.session import new_run_dir
@@ -85,3 +86,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pack_documents(spark, read_table(spark, folder, "documents"), tokenizer_path(), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: how many of each kind and where, as ``kind:start:end`` in one line."""
+    found = find_secrets(read_table(spark, folder, "documents"))
+    by_form, secrets = KINDS[:3], F.col("secrets")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *[F.size(F.filter(secrets, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in by_form],
+        F.sha2(listed(F.filter(secrets, lambda s: s["kind"].isin(*by_form))), 256).alias("base_sha256"),
+        listed(secrets).alias("spans"))
