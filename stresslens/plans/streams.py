@@ -8,22 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stresslens.operators.profile import row_digest
 from stresslens.plans.cohorts import STRESS_CATEGORY_COUNTS_SQL, stress_category
 from stresslens.plans.schools import utc_day
 from stresslens.recipes import FILE_STREAM_INTERVAL, FILES_PER_TRIGGER, SOCKET_STREAM_INTERVAL
 from stresslens.session import new_run_dir
-from pyspark.sql.streaming import StreamingQuery
-
 from stresslens.streaming.sources import FEED_SCHEMA, feed_stream, socket_stream, table_stream
-from stresslens.streaming.word_count import (
-    final_counts,
-    run_interrupted,
-    run_once,
-    start_to_parquet,
-    windowed_word_counts,
-)
+from stresslens.streaming.word_count import WordBoard, final_counts, run_interrupted, run_once, start, windowed_table
 
 
 def _feed(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -33,8 +26,9 @@ def _feed(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_P
 def stream_word_count(spark: SparkSession, source: DataFrame, interval: str, name: str) -> DataFrame:
     """Run a windowed word count over ``source`` to completion and return the final counts."""
     run = new_run_dir(spark, name)
-    run_once(windowed_word_counts(source, interval), f"{run}/sink", f"{run}/checkpoint")
-    return final_counts(spark, f"{run}/sink")
+    counts = windowed_table(spark, f"{run}/counts", interval)
+    run_once(source, counts, f"{run}/checkpoint")
+    return final_counts(counts.read())
 
 
 def file_stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,25 +47,35 @@ def restarted_word_count(spark: SparkSession, folder: str, interval: str, max_fi
     """Stop the folder word count after its first micro-batch, restart it from the checkpoint,
     finish, and return the final counts (equal to an uninterrupted run)."""
     run = new_run_dir(spark, "file_stream_restart")
-    sink, checkpoint = f"{run}/sink", f"{run}/checkpoint"
+    counts = lambda: windowed_table(spark, f"{run}/counts", interval)
+    run_interrupted(_feed(spark, folder, max_files_per_trigger), counts(), f"{run}/checkpoint", after_batches=1)
+    run_once(_feed(spark, folder, max_files_per_trigger), counts(), f"{run}/checkpoint")
+    return final_counts(counts().read())
 
-    def counts() -> DataFrame:
-        return windowed_word_counts(_feed(spark, folder, max_files_per_trigger), interval)
 
-    run_interrupted(counts(), sink, checkpoint, after_batches=1)
-    run_once(counts(), sink, checkpoint)
-    return final_counts(spark, sink)
+def live_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent words of every 10-second arrival window, shown on the console while
+    files arrive and kept in a table.
+
+    A late file counts in its own window, whose ten words are then found anew.  The job stops after
+    its first batch and resumes from the checkpoint, as it would after a failure.
+    """
+    run = new_run_dir(spark, "live_top_words")
+    board = lambda: WordBoard(spark, f"{run}/board", FILE_STREAM_INTERVAL)
+    run_interrupted(_feed(spark, folder), board(), f"{run}/checkpoint")
+    run_once(_feed(spark, folder), board(), f"{run}/checkpoint")
+    return board().read()
 
 
-def start_socket_word_count(spark: SparkSession, host: str, port: int, sink_dir: str, checkpoint_dir: str,
+def start_socket_word_count(spark: SparkSession, host: str, port: int, table: str, checkpoint_dir: str,
                             interval: str = SOCKET_STREAM_INTERVAL) -> StreamingQuery:
     """Count words per ``interval`` window of lines read from a TCP server, every ``interval``.
 
     Lines are stamped with their micro-batch time on arrival, so each window's counts cover
     the lines received in it.  Returns the running query; stop it with ``query.stop()``.
     """
-    counts = windowed_word_counts(socket_stream(spark, host, port), interval)
-    return start_to_parquet(counts, sink_dir, checkpoint_dir, {"processingTime": interval})
+    counts = windowed_table(spark, table, interval)
+    return start(socket_stream(spark, host, port), counts, checkpoint_dir, {"processingTime": interval})
 
 
 def file_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,3 +143,8 @@ LIVE_STRESS_COUNTS_SQL = STRESS_CATEGORY_COUNTS_SQL.replace(
     "FROM survey_responses GROUP BY 1", "FROM (SELECT DISTINCT * FROM survey_responses) GROUP BY 1, 2")
 FILE_STREAM_RESTART_SQL = FILE_STREAM_WORD_COUNT_SQL
 STREAM_LINES_TO_TABLE_SQL = "SELECT line_id, file_name, timezone('UTC', arrived_at) AS arrived_at, value FROM feed_lines"
+LIVE_TOP_WORDS_SQL = f"""
+SELECT batch_start, CAST(rank AS INTEGER) AS rank, word, count
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_start ORDER BY count DESC, word) AS rank FROM ({FILE_STREAM_WORD_COUNT_SQL}))
+WHERE rank <= 10
+"""

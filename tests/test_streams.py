@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,13 +11,17 @@ from pyspark.sql import functions as F
 
 from conftest import duck, same_rows
 from stresslens.plans import streams
+from stresslens.sources.tables import read_table
+from stresslens.streaming import batches
+from stresslens.streaming.batches import BatchTable
 from stresslens.streaming.sources import FEED_SCHEMA, feed_stream, socket_stream
-from stresslens.streaming.word_count import final_counts, run_interrupted, run_once, windowed_word_counts
+from stresslens.streaming.word_count import WordBoard, final_counts, run_interrupted, run_once, windowed_table, windowed_word_counts
 
 CASES = [
     (streams.file_stream_word_count, streams.FILE_STREAM_WORD_COUNT_SQL),
     (streams.socket_stream_word_count, streams.SOCKET_STREAM_WORD_COUNT_SQL),
     (streams.file_stream_restart, streams.FILE_STREAM_RESTART_SQL),
+    (streams.live_top_words, streams.LIVE_TOP_WORDS_SQL),
     (streams.stream_lines_to_table, streams.STREAM_LINES_TO_TABLE_SQL),
 ]
 
@@ -32,7 +37,6 @@ def _drop(spark, folder, name, rows):
 
 
 def test_counts_reset_every_window(spark):
-    import datetime as dt
     t0 = dt.datetime(2026, 3, 2, 0, 0, 1)
     t1 = dt.datetime(2026, 3, 2, 0, 0, 12)
     folder = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
@@ -40,8 +44,9 @@ def test_counts_reset_every_window(spark):
     _drop(spark, folder, "b", [(2, "b.txt", t1, "x")])
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = spark.readStream.schema(FEED_SCHEMA).parquet(folder + "/*")
-    run_once(windowed_word_counts(src, "10 seconds"), run + "/sink", run + "/ck")
-    got = {(r["batch_start"].second, r["word"]): r["count"] for r in final_counts(spark, run + "/sink").collect()}
+    counts = windowed_table(spark, run + "/counts", "10 seconds")
+    run_once(src, counts, run + "/ck")
+    got = {(r["batch_start"].second, r["word"]): r["count"] for r in final_counts(counts.read()).collect()}
     assert got == {(0, "x"): 2, (0, "y"): 1, (10, "x"): 1}
 
 
@@ -55,14 +60,15 @@ def test_restart_with_new_files_counts_once(spark, sf0001):
     first.repartition(3).write.parquet(os.path.join(folder, "part1"))
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
-    def counts():
+    def run_stream():
         src = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
-        return windowed_word_counts(src, "10 seconds")
+        counts = windowed_table(spark, run + "/counts", "10 seconds")
+        run_once(src, counts, run + "/ck")
+        return counts
 
-    run_once(counts(), run + "/sink", run + "/ck")
+    run_stream()
     second.repartition(2).write.parquet(os.path.join(folder, "part2"))
-    run_once(counts(), run + "/sink", run + "/ck")
-    got = [tuple(r) for r in final_counts(spark, run + "/sink").collect()]
+    got = [tuple(r) for r in final_counts(run_stream().read()).collect()]
     same_rows(got, duck(streams.FILE_STREAM_WORD_COUNT_SQL, sf0001))
 
 
@@ -76,12 +82,11 @@ def test_folder_tables_and_a_stop_after_the_first_batch(spark, sf0001):
     same_rows([tuple(r) for r in streams.file_stream_word_count(spark, folder).collect()], expected)
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
-    def counts():
-        return windowed_word_counts(feed_stream(spark, os.path.join(folder, "feed_lines.parquet"), 1), "10 seconds")
-
-    run_interrupted(counts(), run + "/sink", run + "/ck")
-    run_once(counts(), run + "/sink", run + "/ck")
-    same_rows([tuple(r) for r in final_counts(spark, run + "/sink").collect()], expected)
+    src = lambda: feed_stream(spark, os.path.join(folder, "feed_lines.parquet"), 1)
+    counts = lambda: windowed_table(spark, run + "/counts", "10 seconds")
+    run_interrupted(src(), counts(), run + "/ck")
+    run_once(src(), counts(), run + "/ck")
+    same_rows([tuple(r) for r in final_counts(counts().read()).collect()], expected)
 
 
 def test_socket_source_schema(spark):
@@ -104,18 +109,51 @@ def test_text_folder_stream_counts_by_file_time(spark):
             f.write(text)
         os.utime(path, (mtime, mtime))
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    run_once(windowed_word_counts(text_folder_stream(spark, folder), "10 seconds"), run + "/sink", run + "/ck")
-    got = {(int(r["batch_start"].timestamp()) % 60, r["word"]): r["count"] for r in final_counts(spark, run + "/sink").collect()}
+    counts = windowed_table(spark, run + "/counts", "10 seconds")
+    run_once(text_folder_stream(spark, folder), counts, run + "/ck")
+    got = {(int(r["batch_start"].timestamp()) % 60, r["word"]): r["count"] for r in final_counts(counts.read()).collect()}
     assert got == {(0, "x"): 2, (0, "y"): 1, (10, "x"): 1}
 
 
-def test_console_sink_runs_each_batch(spark, sf0001):
-    from stresslens.streaming.word_count import start_console
-
-    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    src = feed_stream(spark, os.path.join(sf0001, "feed_lines.parquet"))
-    q = start_console(windowed_word_counts(src, "10 seconds"), None, num_rows=3, checkpoint_dir=run + "/ck")
-    q.awaitTermination()
-    assert q.exception() is None
-    assert sum(p["numInputRows"] for p in q.recentProgress) == spark.read.parquet(
-        os.path.join(sf0001, "feed_lines.parquet")).count()
+def test_a_replayed_batch_changes_nothing(spark):
+    """After a failure the last batch comes again, whether its rows were recorded or not."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = lambda rows_of=lambda b: b: BatchTable(spark, path, "word string", rows_of)
+    batch = lambda *words: spark.createDataFrame([(w,) for w in words], "word string")
+    read = lambda: sorted((r["batch_id"], r["word"]) for r in table().read().collect())
+    assert read() == []
+    table().write(batch("a", "b"), 0)
+    table().write(batch("a", "b"), 0)
+    assert read() == [(0, "a"), (0, "b")]
+
+    class Stop(Exception):
+        pass
+
+    def stop(path, *args, **kwargs):
+        raise Stop
+
+    with pytest.MonkeyPatch.context() as patch:  # the rows are written, their record is not
+        patch.setattr(batches, "append_record", stop)
+        with pytest.raises(Stop):
+            table().write(batch("c"), 1)
+    assert read() == [(0, "a"), (0, "b")]
+    table().write(batch("c"), 1)
+    assert read() == [(0, "a"), (0, "b"), (1, "c")]
+
+
+def test_counting_needs_no_python_worker(spark, sf0001, capsys):
+    windowed_word_counts(read_table(spark, sf0001, "feed_lines"), "10 seconds").explain()
+    plan = capsys.readouterr().out
+    assert "partial_count" in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_word_board_over_two_batches(spark):
+    """A made-up window gets more files in the second batch: its top words are those of both."""
+    folder, run = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("feed-", "run-"))
+    at = lambda second: dt.datetime(2026, 3, 2, 0, 0, second, tzinfo=dt.timezone.utc)
+    for name, rows in [("a", [(1, "a.txt", at(1), "x y y"), (2, "b.txt", at(12), "b a")]), ("b", [(3, "c.txt", at(9), "x x z")])]:
+        _drop(spark, folder, name, rows)
+        board = WordBoard(spark, run + "/board", "10 seconds", size=2)
+        run_once(spark.readStream.schema(FEED_SCHEMA).parquet(folder + "/*"), board, run + "/ck")
+    found = [(r["batch_start"].second, r["rank"], r["word"], r["count"]) for r in board.read().orderBy("batch_start", "rank").collect()]
+    assert found == [(0, 1, "x", 3), (0, 2, "y", 2), (10, 1, "a", 1), (10, 2, "b", 1)]

@@ -17,7 +17,7 @@ from stresslens.recipes import FACTORS, SURVEY_COLUMNS
 from stresslens.session import new_run_dir
 from stresslens.sources.tables import read_table
 from stresslens.streaming.sources import named_text_stream, table_stream
-from stresslens.streaming.word_count import FILE_PARTIAL_SCHEMA, file_word_counts, final_counts, run_at_interval, run_once
+from stresslens.streaming.word_count import file_table, final_counts, run_at_interval, run_once
 
 CASES = [
     (combined.combined_survey, combined.COMBINED_SURVEY_SQL),
@@ -63,8 +63,9 @@ def test_words_per_text_file_across_a_restart(spark):
         os.mkdir(os.path.join(folder, f"file_name={name}"))
         with open(os.path.join(folder, f"file_name={name}", "part.txt"), "w", newline="") as f:
             f.write(text)
-        run_at_interval(file_word_counts(named_text_stream(spark, folder)), f"{run}/counts", f"{run}/checkpoint", "1 second")
-    found = {(r["file_name"], r["word"]): r["count"] for r in final_counts(spark, f"{run}/counts", FILE_PARTIAL_SCHEMA).collect()}
+        counts = file_table(spark, f"{run}/counts")
+        run_at_interval(named_text_stream(spark, folder), counts, f"{run}/checkpoint", "1 second")
+    found = {(r["file_name"], r["word"]): r["count"] for r in final_counts(counts.read()).collect()}
     assert found == {("in/a.txt", "x"): 2, ("in/a.txt", "y"): 1, ("in/a.txt", ""): 2, ("b.txt", "x"): 1, ("b.txt", "z"): 1}
 
 
