@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from stresslens.functions.dates import utc_day
 from stresslens.operators import correlation, profile, validation
 from stresslens.operators.ranking import head
 from stresslens.plans.prepared import (
@@ -12,13 +14,15 @@ from stresslens.plans.prepared import (
     answer_columns,
     prepare,
     survey_inputs,
+    valid_answer_sql,
     valid_answers,
     valid_counts,
 )
 from stresslens.recipes import CORRELATION_THRESHOLD, RESPONSE_KEY, SURVEY_COLUMNS, UNSCALED
-from stresslens.session import new_run_dir
+from stresslens.session import new_run_dir, shared_dir
 from stresslens.sources.sinks import read_csv_back, same_rows, write_csv, write_parquet
 from stresslens.sources.tables import read_table
+from stresslens.sources.versions import current_version, make_current, new_version
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,8 +130,8 @@ PREPARED_SCHEMA = StructType(
 )
 
 
-def prepare_survey_to(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Validate, prepare and write the survey under ``out_dir``; return the table read back.
+def write_prepared(responses: DataFrame, ranges: dict[str, tuple[int, int]], out_dir: str) -> DataFrame:
+    """Validate, prepare and write survey answers under ``out_dir``; return the table read back.
 
     Writes ``value_counts`` (every distinct answer of each column, which the checks and the
     scaling read), ``validation`` (the three-check report), ``prepared_rows`` (Parquet, which cuts
@@ -135,7 +139,7 @@ def prepare_survey_to(spark: SparkSession, folder: str, out_dir: str) -> DataFra
     copy), then reads the CSV back with its schema and checks that it holds exactly the
     prepared rows.
     """
-    responses, ranges = survey_inputs(spark, folder, spread_rows=True)
+    spark = responses.sparkSession
     cols = answer_columns(responses, ranges)
     write_parquet(profile.value_counts(responses, cols), f"{out_dir}/value_counts")
     counts = spark.read.parquet(f"{out_dir}/value_counts")
@@ -150,9 +154,44 @@ def prepare_survey_to(spark: SparkSession, folder: str, out_dir: str) -> DataFra
     return back
 
 
+def prepare_survey_to(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """:func:`write_prepared` for the whole survey of ``folder``."""
+    return write_prepared(*survey_inputs(spark, folder, spread_rows=True), out_dir)
+
+
+def publish_survey(responses: DataFrame, ranges: dict[str, tuple[int, int]], output: str) -> DataFrame:
+    """Prepare survey answers and let them replace what ``output`` held; return the published table.
+
+    Readers (:func:`published_survey`) keep finding the earlier version until the new one is
+    written and checked, also if that fails.
+    """
+    version = new_version(output)
+    write_prepared(responses, ranges, version)
+    make_current(responses.sparkSession, output, version)
+    return published_survey(responses.sparkSession, output)
+
+
+def published_survey(spark: SparkSession, output: str) -> DataFrame:
+    """The prepared survey that ``output`` holds now, read from its CSV."""
+    return read_csv_back(spark, f"{current_version(spark, output)}/prepared", PREPARED_SCHEMA)
+
+
 def prepare_survey(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepare the survey into a fresh folder under the shared folder and return it."""
-    return prepare_survey_to(spark, folder, new_run_dir(spark, "prepare_survey"))
+    """Prepare the survey and publish it under the shared folder in place of the last run's."""
+    return publish_survey(*survey_inputs(spark, folder, spread_rows=True), f"{shared_dir(spark)}/stresslens/prepared-survey")
+
+
+def republish_survey(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the survey anew for every quarter (UTC) in which answers came in, each time with all
+    answers received until its end; one row per run, read from the published CSV right after it."""
+    responses, ranges = survey_inputs(spark, folder, spread_rows=True)
+    output = new_run_dir(spark, "republish_survey")
+    quarter = F.trunc(utc_day("received_at"), "quarter")
+    runs = []
+    for (day,) in responses.select(quarter).distinct().dropna().orderBy(quarter).collect():
+        published = publish_survey(responses.filter(quarter <= F.lit(day)), ranges, output)
+        runs.append((day, *published.agg(F.count(F.lit(1)), F.avg("anxiety_level"), F.avg("stress_level")).first()))
+    return spark.createDataFrame(runs, "quarter date, row_count bigint, mean_anxiety_level double, mean_stress_level double")
 
 
 # ---- Expected-result SQL (DuckDB dialect) --------------------------------------------
@@ -253,3 +292,14 @@ CORRELATED_PAIRS_SQL = _PAIRS + """
 SELECT column_a, column_b, c AS r FROM pairs
 WHERE pa > pb AND n >= 2 AND va > 0 AND vb > 0 AND abs(c) > 0.8
 """
+# Every quarter's run scales by the answers received until then
+REPUBLISH_SURVEY_SQL = f"""
+WITH quarters AS (SELECT DISTINCT CAST(date_trunc('quarter', timezone('UTC', received_at)) AS DATE) AS quarter FROM survey_responses),
+valid AS (SELECT received_at, {valid_answer_sql("anxiety_level")}, {valid_answer_sql("stress_level")} FROM survey_responses),
+runs AS (SELECT quarter, v.* FROM quarters JOIN valid v ON timezone('UTC', received_at) < quarter + INTERVAL 3 MONTH)
+SELECT quarter, count(*) AS row_count,
+       CASE WHEN max(anxiety_level) = min(anxiety_level) THEN 0.0
+            ELSE (avg(anxiety_level) - min(anxiety_level)) / (max(anxiety_level) - min(anxiety_level)) END AS mean_anxiety_level,
+       avg(stress_level) AS mean_stress_level
+FROM runs GROUP BY quarter
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stresslens.functions.banding import format_fields, round_half_up
+from stresslens.functions.dates import utc_day
 from stresslens.plans.prepared import PREPARED_SURVEY_SQL, answer_columns, survey_inputs, valid_answers
 from stresslens.recipes import LABEL, SURVEY_COLUMNS
 from stresslens.session import new_run_dir
@@ -52,11 +53,6 @@ def school_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, path)
 
 
-def utc_day(instant: str) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
-
-
 def late_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of submission: rows, rows whose export arrived more than an hour late,
     and the longest delay in hours."""

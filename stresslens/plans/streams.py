@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stresslens.functions.dates import utc_day
 from stresslens.operators.profile import row_digest
 from stresslens.plans.cohorts import STRESS_CATEGORY_COUNTS_SQL, stress_category
-from stresslens.plans.schools import utc_day
 from stresslens.recipes import FILE_STREAM_INTERVAL, FILES_PER_TRIGGER, SOCKET_STREAM_INTERVAL
 from stresslens.session import new_run_dir
 from stresslens.streaming.sources import FEED_SCHEMA, feed_stream, socket_stream, table_stream

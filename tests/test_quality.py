@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.types import StructType
 
 from conftest import duck, same_rows
 from stresslens.plans import quality as q
+from stresslens.session import new_run_dir
 
 CASES = [
     (q.validation_report, q.VALIDATION_REPORT_SQL),
@@ -20,6 +22,7 @@ CASES = [
     (q.duplicate_count, q.DUPLICATE_COUNT_SQL),
     (q.survey_head, q.SURVEY_HEAD_SQL),
     (q.prepare_survey, q.PREPARE_SURVEY_SQL),
+    (q.republish_survey, q.REPUBLISH_SURVEY_SQL),
 ]
 
 
@@ -79,3 +82,28 @@ def test_correlation_of_constant_column_is_null(spark):
     assert got[("a", "c")] is None and got[("c", "c")] is None
     assert got[("a", "a")] == 1.0
     assert abs(got[("a", "b")] - 1.0) < 1e-12
+
+
+def test_a_new_survey_replaces_the_published_one_unless_it_fails(spark, monkeypatch):
+    """Made-up answers: readers find the last complete run's rows only."""
+    output, ranges = new_run_dir(spark, "test-published"), {"anxiety_level": (0, 21), "stress_level": (0, 2)}
+    answers = lambda *rows: spark.createDataFrame(rows, "response_id long, anxiety_level string, stress_level string")
+    monkeypatch.setattr(q, "PREPARED_SCHEMA", StructType([f for f in q.PREPARED_SCHEMA if f.name in ("response_id", *ranges)]))
+    read = lambda: sorted(tuple(r) for r in q.published_survey(spark, output).collect())
+    q.publish_survey(answers((1, "3", "2"), (2, "13", "x")), ranges, output)
+    assert read() == [(1, 0.0, 2), (2, 1.0, None)]
+    with monkeypatch.context() as broken:  # what was written does not read back
+        broken.setattr(q, "same_rows", lambda a, b: False)
+        with pytest.raises(RuntimeError):
+            q.publish_survey(answers((3, "1", "1")), ranges, output)
+    assert read() == [(1, 0.0, 2), (2, 1.0, None)]
+    q.publish_survey(answers((4, "7", "0")), ranges, output)
+    assert read() == [(4, 0.0, 0)]
+
+
+def test_preparing_again_replaces_the_output(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(q, "shared_dir", lambda _: new_run)
+    new_run = new_run_dir(spark, "test-prepare")
+    first, second = (q.prepare_survey(spark, sf0001) for _ in range(2))
+    assert set(first.inputFiles()).isdisjoint(second.inputFiles())
+    assert set(q.published_survey(spark, f"{new_run}/stresslens/prepared-survey").inputFiles()) == set(second.inputFiles())
