@@ -15,6 +15,9 @@ from pyspark.sql.types import TimestampType
 from stresslens.operators.reshape import stack_measures
 
 QUARTILES = (0.25, 0.5, 0.75)
+QUARTILE_NAMES = ("q25", "q50", "q75")
+# Size of a quantile sketch: its ranks are off by less than 0.4% of the count in 99 of 100 cases
+SKETCH_K = 800
 
 
 def shape(df: DataFrame) -> DataFrame:
@@ -50,33 +53,52 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counted.union(none).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
 
 
-def describe(df: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
+def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, min, quartiles and max of the non-NULL values."""
-    return describe_counts(value_counts(df.select(*[F.col(c).cast("double").alias(c) for c in columns]), columns), exact)
+    return describe_counts(value_counts(df.select(*[F.col(c).cast("double").alias(c) for c in columns]), columns))
 
 
-def describe_counts(counts: DataFrame, exact: bool = True) -> DataFrame:
+def _deviation(squares: Column, count: Column) -> Column:
+    return F.when(count > 1, F.sqrt(squares / (count - 1)))
+
+
+def describe_counts(counts: DataFrame) -> DataFrame:
     """As :func:`describe`, from ``column_name``, ``value`` (a double) and ``n``.
 
-    ``exact`` quartiles interpolate linearly between order statistics (1, 2, 3, 4 gives a
-    first quartile of 1.75).  Otherwise they are the least values with that share of all
-    values up to them.
+    Quartiles interpolate linearly between order statistics (1, 2, 3, 4 gives a first quartile of 1.75).
     """
     column = Window.partitionBy("column_name")
     held = counts.withColumn("n", F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)) \
         .withColumn("total", F.sum("n").over(column)) \
-        .withColumn("centre", F.sum(F.col("value") * F.col("n")).over(column) / F.nullif(F.col("total"), F.lit(0))) \
-        .withColumn("up_to", F.sum("n").over(column.orderBy("value")))
-    shares = F.array(*[F.lit(p) for p in QUARTILES])
-    quartiles = F.percentile("value", shares, F.col("n")) if exact else F.array(*[
-        F.min(F.when(F.col("up_to") >= F.lit(p) * F.col("total"), F.col("value"))) for p in QUARTILES])
-    spread = F.sum(F.col("n") * (F.col("value") - F.col("centre")) * (F.col("value") - F.col("centre")))
+        .withColumn("centre", F.sum(F.col("value") * F.col("n")).over(column) / F.nullif(F.col("total"), F.lit(0)))
+    quartiles = F.percentile("value", F.array(*[F.lit(p) for p in QUARTILES]), F.col("n"))
+    squares = F.sum(F.col("n") * (F.col("value") - F.col("centre")) * (F.col("value") - F.col("centre")))
     return held.groupBy("column_name").agg(
-        F.sum("n").alias("count"), F.max("centre").alias("mean"), spread.alias("spread"),
+        F.sum("n").alias("count"), F.max("centre").alias("mean"), squares.alias("squares"),
         F.min("value").alias("min"), quartiles.alias("q"), F.max("value").alias("max"),
-    ).select("column_name", "count", "mean",
-             F.when(F.col("count") > 1, F.sqrt(F.col("spread") / (F.col("count") - 1))).alias("std"), "min",
-             *[F.col("q")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))], "max")
+    ).select("column_name", "count", "mean", _deviation(F.col("squares"), F.col("count")).alias("std"), "min",
+             *[F.col("q")[i].alias(name) for i, name in enumerate(QUARTILE_NAMES)], "max")
+
+
+def describe_approx(df: DataFrame, columns: Sequence[str], k: int = SKETCH_K, parts: int = 64) -> DataFrame:
+    """As :func:`describe`, with quartiles that are values of the column within 1% of their rank.
+
+    One pass keeps a small quantile sketch per column and task, so a column may hold any number of
+    different values.  Sketches are merged in ``parts`` groups first, then in one.
+    """
+    x = {c: F.col(c).cast("double") for c in columns}
+    parts_of = df.groupBy((F.spark_partition_id() % parts).alias("part")).agg(*[F.struct(
+        F.lit(c).alias("column_name"), F.count(v).alias("n"), F.avg(v).alias("mean"), F.var_pop(v).alias("variance"),
+        F.min(v).alias("min"), F.max(v).alias("max"), F.kll_sketch_agg_double(v, k).alias("sketch")).alias(c) for c, v in x.items()])
+    cells = parts_of.select(F.inline(F.array(*[F.col(c) for c in columns])))
+    column = Window.partitionBy("column_name")
+    n, centre = F.col("n"), F.sum(F.col("mean") * F.col("n")).over(column) / F.nullif(F.sum("n").over(column), F.lit(0))
+    squares = F.sum(n * (F.col("variance") + (F.col("mean") - F.col("centre")) * (F.col("mean") - F.col("centre"))))
+    merged = cells.withColumn("centre", centre).groupBy("column_name").agg(
+        F.sum("n").alias("count"), F.max("centre").alias("mean"), squares.alias("squares"), F.min("min").alias("min"),
+        F.max("max").alias("max"), F.kll_merge_agg_double("sketch", k).alias("sketch"))
+    quartiles = [F.when(F.col("count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(p))).alias(name) for p, name in zip(QUARTILES, QUARTILE_NAMES)]
+    return merged.select("column_name", "count", "mean", _deviation(F.col("squares"), F.col("count")).alias("std"), "min", *quartiles, "max")
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:

@@ -67,13 +67,15 @@ def valid_answers(responses: DataFrame, ranges: Mapping[str, tuple[int, int]],
 
 def valid_counts(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], columns: Iterable[str],
                  counts: DataFrame | None = None) -> DataFrame:
-    """How often each valid answer of each column occurs: ``column_name``, ``value``, ``n``.
+    """How often each valid answer of each column occurs: ``column_name``, ``value``, ``n``; one
+    NULL row counts all that are not valid.
 
     ``counts`` are the value counts of the raw answers, if they are at hand.
     """
     columns = list(columns)
     counts = value_counts(responses, columns) if counts is None else counts.filter(F.col("column_name").isin(columns))
-    return counts.withColumn("value", valid_whole("value", *bounds(ranges)))
+    return counts.select("column_name", valid_whole("value", *bounds(ranges)).alias("value"), "n") \
+        .groupBy("column_name", "value").agg(F.sum("n").alias("n"))
 
 
 def scaling_bounds(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], factors: Iterable[str],

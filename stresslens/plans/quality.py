@@ -59,9 +59,9 @@ def survey_describe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survey_describe_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`survey_describe`, with quartiles that are answers themselves instead of
-    interpolated between two."""
-    return profile.describe_counts(_valid_counts(spark, folder), exact=False)
+    """As :func:`survey_describe`, in one pass, with quartiles that are answers within 1% of their rank."""
+    responses, ranges = survey_inputs(spark, folder, spread_rows=True)
+    return profile.describe_approx(valid_answers(responses, ranges), answer_columns(responses, ranges))
 
 
 def survey_histogram(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:

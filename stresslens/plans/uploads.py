@@ -44,11 +44,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("line_no") == 1).groupBy("file_name").agg(F.max("value").alias("_header"))
 
 
-def classify_lines(lines: DataFrame, columns: tuple[str, ...] = SURVEY_COLUMNS) -> DataFrame:
-    """Each line with ``is_header``, ``accepted``, ``field_count`` and the parsed integers."""
+def with_headers(lines: DataFrame) -> DataFrame:
+    """Each line with the ``_header`` of its file, NULL if the file has no line 1."""
     headers = file_headers(lines).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = lines.withColumn("_salt", F.pmod(F.col("line_no"), F.lit(SALTS)))
-    joined = salted.join(headers, ["file_name", "_salt"], "left")
+    return salted.join(headers, ["file_name", "_salt"], "left")
+
+
+def classify_lines(lines: DataFrame, columns: tuple[str, ...] = SURVEY_COLUMNS) -> DataFrame:
+    """Each line with ``is_header``, ``accepted``, ``field_count`` and the parsed integers."""
+    joined = with_headers(lines)
     fields = _fields(F.col("value"))
     is_header = F.coalesce(F.col("value") == F.col("_header"), F.lit(False))
     accepted = ~is_header & _accepted(fields, len(columns))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from conftest import duck, same_rows
+from stresslens.operators.profile import describe_approx
 from stresslens.plans import quality as q
 from stresslens.session import new_run_dir
 
@@ -33,7 +37,6 @@ def test_matches_sql(spark, sf001, query, sql):
 
 
 def test_describe_approx_quartiles_have_their_rank(spark, sf001):
-    from pyspark.sql import functions as F
     from stresslens.plans.prepared import survey_inputs, valid_answers
     valid = valid_answers(*survey_inputs(spark, sf001))
     exact = {r["column_name"]: r for r in q.survey_describe(spark, sf001).collect()}
@@ -41,11 +44,27 @@ def test_describe_approx_quartiles_have_their_rank(spark, sf001):
         e = exact[r["column_name"]]
         for k in ("count", "min", "max"):
             assert r[k] == e[k]
-        assert abs(r["mean"] - e["mean"]) < 1e-9
+        assert abs(r["mean"] - e["mean"]) < 1e-9 and abs(r["std"] - e["std"]) < 1e-9
         x = F.col(r["column_name"])
         for share, k in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
             below, up_to = valid.agg(F.count_if(x < r[k]), F.count_if(x <= r[k])).first()
-            assert below < share * r["count"] <= up_to
+            assert below - 0.01 * r["count"] < share * r["count"] <= up_to + 0.01 * r["count"]
+
+
+def test_sketched_quartiles_of_a_million_different_values(spark):
+    """Squares of 0 to 999,999 in a mixed order, beside a column without values."""
+    n = 1_000_000
+    df = spark.range(0, n, 1, 12).select((F.col("id") * 7919 % n).alias("root"), F.lit(None).cast("double").alias("none")) \
+        .select((F.col("root") * F.col("root")).alias("square"), "none")
+    found = {r["column_name"]: r for r in describe_approx(df, ["square", "none"]).collect()}
+    r = found["square"]
+    for share, k in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+        root = math.isqrt(int(r[k]))
+        assert root * root == r[k] and abs(root - share * n) <= 0.01 * n
+    mean, std = df.agg(F.avg("square"), F.stddev("square")).first()
+    assert (r["count"], r["min"], r["max"]) == (n, 0, (n - 1) ** 2)
+    assert abs(r["mean"] / mean - 1) < 1e-9 and abs(r["std"] / std - 1) < 1e-9
+    assert tuple(found["none"])[1:] == (0, *[None] * 7)
 
 
 def test_histogram_counts_sum_to_valid_counts(spark, sf001):
@@ -57,7 +76,6 @@ def test_histogram_counts_sum_to_valid_counts(spark, sf001):
 
 
 def test_prepared_values_in_unit_range(spark, sf001):
-    from pyspark.sql import functions as F
     df = q.prepare_survey(spark, sf001)
     for c in ("anxiety_level", "depression", "sleep_quality"):
         lo, hi = df.agg(F.min(c), F.max(c)).first()
