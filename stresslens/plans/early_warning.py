@@ -6,13 +6,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stresslens.functions.dates import utc_day
 from stresslens.operators.scaling import scaled
 from stresslens.plans.forest import forest_pipeline, labelled_rows
-from stresslens.plans.prepared import scaling_bounds, survey_inputs
+from stresslens.plans.prepared import scaling_bounds, survey_inputs, valid_answers
 from stresslens.plans.quality import prepare_survey_to
 from stresslens.plans.uploads import accepted_rows, classify_lines
-from stresslens.recipes import FACTORS, LABEL, SCALED
+from stresslens.recipes import BACKTEST_FROM, FACTORS, HIGH_STRESS, LABEL, SCALED
 from stresslens.session import new_run_dir
+from stresslens.sources.sinks import write_parquet
 from stresslens.sources.tables import read_table
 
 
@@ -42,3 +44,28 @@ def score_uploads(spark: SparkSession, folder: str) -> DataFrame:
     bounds = scaling_bounds(responses, ranges, SCALED, spark.read.parquet(f"{run}/value_counts"))
     uploads = accepted_rows(classify_lines(read_table(spark, folder, "survey_lines")))
     return predict_stress(uploads, PipelineModel.load(f"{run}/model"), ranges, bounds)
+
+
+def backtest(rows: DataFrame, start: str = BACKTEST_FROM) -> DataFrame:
+    """Learn from the rows submitted before ``start``; show per later month how well the model does.
+
+    ``rows`` have ``submitted_at``, a ``label`` and all factors as answered: trees need no scaling, so
+    nothing else is learned.  ``found_share`` is the share of highly stressed students that the model
+    finds.  Without earlier rows there is no model, and its figures are NULL.
+    """
+    began = F.lit(start).cast("timestamp")
+    train, later = rows.filter(F.col("submitted_at") < began), rows.filter(F.col("submitted_at") >= began)
+    scored = later.withColumn("prediction", F.lit(None).cast("double")) if train.isEmpty() else forest_pipeline().fit(train).transform(later)
+    high = F.col("label") == HIGH_STRESS
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    return scored.groupBy(F.trunc(utc_day("submitted_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("student_count"), F.count_if(high).alias("high_stress_count"),
+        F.avg(right).alias("accuracy"), F.avg(F.when(high, right)).alias("found_share"))
+
+
+def backtest_stress_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a model of the first half-year's submissions finds stressed students afterwards."""
+    responses, ranges = survey_inputs(spark, folder, spread_rows=True)
+    path = f"{new_run_dir(spark, 'backtest_stress_model')}/rows"
+    write_parquet(valid_answers(responses, ranges, keep=["submitted_at"]).dropna(subset=[*FACTORS, LABEL]).withColumnRenamed(LABEL, "label"), path)
+    return backtest(spark.read.parquet(path))

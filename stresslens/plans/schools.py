@@ -7,13 +7,15 @@ task, never a task holding the whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stresslens.functions.banding import format_fields, round_half_up
 from stresslens.functions.dates import utc_day
-from stresslens.plans.prepared import PREPARED_SURVEY_SQL, answer_columns, survey_inputs, valid_answers
-from stresslens.recipes import LABEL, SURVEY_COLUMNS
+from stresslens.functions.parsing import valid_whole
+from stresslens.operators.profile import row_digest
+from stresslens.plans.prepared import PREPARED_SURVEY_SQL, answer_columns, survey_inputs, valid_answer_sql, valid_answers
+from stresslens.recipes import LABEL, SURVEY_COLUMNS, TREND_WEEKS
 from stresslens.session import new_run_dir
 from stresslens.sources.tables import read_lines, read_table, run_sql
 
@@ -65,6 +67,23 @@ def late_submissions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def school_stress_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each school's mean stress per week (from Monday, UTC) against its four weeks before.
+
+    Submissions equal in every column count once.  They are reduced to one row per school and week
+    before weeks are compared, so a large school is no large group.
+    """
+    responses, ranges = survey_inputs(spark, folder)
+    monday = F.next_day(F.date_sub(utc_day("submitted_at"), 7), "Mon")
+    submissions = responses.select("school_id", monday.alias("week"), valid_whole(LABEL, *ranges[LABEL]).alias("stress"), row_digest(responses).alias("digest")) \
+        .dropna(subset=["school_id", "stress"]).distinct()
+    weeks = submissions.groupBy("school_id", "week").agg(F.count(F.lit(1)).alias("student_count"), F.sum("stress").alias("stress"))
+    before = Window.partitionBy("school_id").orderBy(F.unix_date("week")).rangeBetween(-7 * TREND_WEEKS, -1)
+    mean, previous = F.col("stress") / F.col("student_count"), F.sum("stress").over(before) / F.sum("student_count").over(before)
+    return weeks.select("school_id", "week", "student_count", mean.alias("mean_stress"), previous.alias("previous_mean")) \
+        .withColumn("change", F.col("mean_stress") - F.col("previous_mean"))
+
+
 # ---- Expected-result SQL (DuckDB dialect) --------------------------------------------
 
 _COMPLETE = " AND ".join(f"v.{c} IS NOT NULL" for c in SURVEY_COLUMNS)
@@ -88,3 +107,12 @@ SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS submitted_on, CAST(count(*
        CAST(max(epoch_us(received_at) - epoch_us(submitted_at)) AS DOUBLE) / 3600000000.0::DOUBLE AS max_delay_hours
 FROM survey_responses GROUP BY 1
 """
+SCHOOL_STRESS_TREND_SQL = f"""
+WITH valid AS (SELECT school_id, CAST(date_trunc('week', timezone('UTC', submitted_at)) AS DATE) AS week, {valid_answer_sql(LABEL)}
+               FROM (SELECT DISTINCT * FROM survey_responses)),
+weeks AS (SELECT school_id, week, count(*) AS n, sum(stress_level) AS s FROM valid
+          WHERE school_id IS NOT NULL AND stress_level IS NOT NULL GROUP BY 1, 2),
+trend AS (SELECT w.school_id, w.week, w.n, w.s, sum(p.s) / sum(p.n) AS previous_mean
+          FROM weeks w LEFT JOIN weeks p ON p.school_id = w.school_id AND p.week < w.week AND p.week >= w.week - INTERVAL 28 DAY GROUP BY ALL)
+SELECT school_id, week, n AS student_count, s / n AS mean_stress, previous_mean, s / n - previous_mean AS change FROM trend
+"""

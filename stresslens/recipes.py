@@ -37,10 +37,33 @@ SURVEY_COLUMNS: tuple[str, ...] = (
 LABEL = "stress_level"
 FACTORS: tuple[str, ...] = SURVEY_COLUMNS[:-1]
 
-# The factors by theme: four questions each, in questionnaire order.
+# Lookup table of the factors: the area of life that each belongs to, and whether more of it is better.
+FACTOR_AREAS: tuple[tuple[str, str, bool], ...] = (
+    ("anxiety_level", "psychological", False),
+    ("self_esteem", "psychological", True),
+    ("mental_health_history", "psychological", False),
+    ("depression", "psychological", False),
+    ("headache", "physiological", False),
+    ("blood_pressure", "physiological", False),
+    ("sleep_quality", "physiological", True),
+    ("breathing_problem", "physiological", False),
+    ("noise_level", "environmental", False),
+    ("living_conditions", "environmental", True),
+    ("safety", "environmental", True),
+    ("basic_needs", "environmental", True),
+    ("academic_performance", "academic", True),
+    ("study_load", "academic", False),
+    ("teacher_student_relationship", "academic", True),
+    ("future_career_concerns", "academic", False),
+    ("social_support", "social", True),
+    ("peer_pressure", "social", False),
+    ("extracurricular_activities", "social", True),
+    ("bullying", "social", False),
+)
+
+# The factors of each area, in questionnaire order.
 FACTOR_GROUPS: dict[str, tuple[str, ...]] = {
-    name: FACTORS[4 * k : 4 * k + 4]
-    for k, name in enumerate(("psychological", "physiological", "environmental", "academic", "social"))
+    area: tuple(f for f, a, _ in FACTOR_AREAS if a == area) for area in dict.fromkeys(a for _, a, _ in FACTOR_AREAS)
 }
 
 # Columns kept as integers when the survey is prepared: a binary flag and the label.
@@ -140,6 +163,9 @@ GOOD_SLEEP = 0.7
 STUDY_BAND = (0.2, 0.4)
 CORRELATION_THRESHOLD = 0.80
 
+# A school's mean stress is compared with this many weeks before.
+TREND_WEEKS = 4
+
 # Random forest settings of the stress classifier.
 SPLIT_SEED = 1234
 FOLD_SEED = 4321
@@ -151,6 +177,8 @@ FOREST_BINS = 32
 GRID_TREES = (10, 20, 30)
 GRID_DEPTHS = (3, 5, 7)
 CV_FOLDS = 5
+# The backtest learns from what was submitted before this instant (UTC).
+BACKTEST_FROM = "2026-07-01T00:00:00Z"
 
 # Film lab: films released before this year are counted.
 FILM_YEAR_CUTOFF = 2000
