@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 from stresslens.functions.parsing import valid_whole
 from stresslens.operators.partitioning import spread
 from stresslens.operators.profile import value_counts
-from stresslens.operators.scaling import scaled
+from stresslens.operators.scaling import fit_ranges, scaled
 from stresslens.operators.validation import bounds
 from stresslens.recipes import RESPONSE_KEY, SCALED, SURVEY_COLUMNS, UNSCALED
 from stresslens.sources.tables import read_table
 
+# Up to so many columns are cheaper to parse once more than to count and shuffle
+FEW_COLUMNS = 6
+
+
 def codebook_ranges(codebook: DataFrame) -> dict[str, tuple[int, int]]:
     """{column_name: (min_value, max_value)} from the survey codebook (one row per question)."""
     known = codebook.filter(F.col("column_name").isin(list(SURVEY_COLUMNS)))
@@ -80,7 +84,11 @@ def valid_counts(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], co
 
 def scaling_bounds(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], factors: Iterable[str],
                    counts: DataFrame | None = None) -> dict[str, tuple[float | None, float | None]]:
-    """Least and greatest valid answer of each factor, from the counts of its distinct answers."""
+    """Least and greatest valid answer of each factor: of few factors in one aggregate, of many from
+    the counts of their distinct answers."""
+    factors = list(factors)
+    if counts is None and len(factors) <= FEW_COLUMNS:
+        return fit_ranges(valid_answers(responses, ranges, columns=factors), factors)
     fitted: dict[str, tuple[float | None, float | None]] = dict.fromkeys(factors, (None, None))
     if fitted:
         seen = valid_counts(responses, ranges, fitted, counts).groupBy("column_name").agg(F.min("value"), F.max("value"))
