@@ -1,9 +1,9 @@
 """Find benchmark items that leaked into documents, exactly or with small edits.
 
-An item may differ from the text by an error budget of k edits.  Cut into k + 1 pieces, at
-least one piece must then occur unchanged (the pigeonhole principle).  One automaton finds
-all pieces of all items in a single pass over a text; every place that a piece points to is
-verified with Myers' bit-parallel edit distance.
+An item may differ from the text by an error budget of k edits.  Cut into k + 2 pieces, at
+least two pieces must then occur unchanged and almost as far apart as in the item (the
+pigeonhole principle).  One automaton finds all pieces of all items in a single pass over a
+text; every place that two pieces point to is verified with Myers' bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stresslens.llm.arrow_text import slices
 
-ERROR_RATE = 0.05
+ERROR_RATE = 0.1
 ITEMS_PER_PASS = 20_000
 MATCHES = "doc_id long, item_id long, distance int, budget int"
 
@@ -40,8 +40,8 @@ class Pattern:
             self.masks[char] = self.masks.get(char, 0) | 1 << i
 
     def pieces(self) -> Iterator[tuple[int, str]]:
-        """``budget + 1`` pieces of nearly equal length and where each starts."""
-        n = self.budget + 1
+        """``budget + 2`` pieces of nearly equal length and where each starts; one if no edit is allowed."""
+        n = self.budget + 2 if self.budget else 1
         for k in range(n):
             start, end = self.size * k // n, self.size * (k + 1) // n
             yield start, self.text[start:end]
@@ -89,23 +89,43 @@ class LeakFinder:
         if not self._patterns:
             return found
         text = normalise(text)
-        checked: dict[int, set[int]] = {}
+        hits: dict[int, list[tuple[int, int]]] = {}  # per pattern, where it would start and which piece says so
         for end, (size, places) in self._automaton.iter(text):
             for number, offset in places:
-                item_id, pattern = self._patterns[number]
-                start, slack = end + 1 - size - offset, pattern.budget
-                near = start // (slack + 1)  # starts this close share one check
-                seen = checked.setdefault(number, set())
-                if near in seen or found.get(item_id, (1, 0))[0] == 0:
-                    continue
-                seen.add(near)
-                low = near * (slack + 1) - slack
-                distance = pattern.distance(text[max(0, low) : low + pattern.size + 3 * slack + 1])
-                if distance <= slack and distance < found.get(item_id, (slack + 1, 0))[0]:
-                    found[item_id] = (distance, slack)
+                hits.setdefault(number, []).append((end + 1 - size - offset, offset))
+        for number, starts in hits.items():
+            item_id, pattern = self._patterns[number]
+            budget, size = pattern.budget, pattern.size
+            if not budget:
+                distances = [0 for start, _ in starts if _is_apart(text, start, start + size)]
+            else:
+                distances = [pattern.distance(text[max(0, low) : low + size + 3 * budget + 1]) for low in _agreed(starts, budget)]
+            best = min(distances, default=size)
+            if best <= budget and (best, budget) < found.get(item_id, (size, 0)):
+                found[item_id] = (best, budget)
         return found
 
 
+def _is_apart(text: str, start: int, end: int) -> bool:
+    """Whether no word runs on across either end of a range."""
+    return not any(text[i - 1 : i].isalnum() and text[i : i + 1].isalnum() for i in (start, end) if i > 0)
+
+
+def _agreed(starts: list[tuple[int, int]], budget: int) -> set[int]:
+    """Where to verify: places to which two different pieces point, up to ``budget`` apart.  Starts
+    that are close together share one place."""
+    starts.sort()
+    lows = set()
+    for i, (start, offset) in enumerate(starts):
+        for other, piece in islice(starts, i + 1, None):
+            if other - start > budget:
+                break
+            if piece != offset:
+                lows.add(start // (budget + 1) * (budget + 1) - budget)
+                break
+    return lows
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE,
                items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """One row per document and benchmark item found in it with at most
@@ -113,7 +133,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
 
     Case and the kind and amount of white space make no difference.  Items are read in
     blocks of ``items_per_pass``, and every block is matched against all whole texts, so a
-    benchmark of any size works.  A NULL or empty text or item matches nothing.
+    benchmark of any size works; the driver holds one block at a time.  An item too short for any edit
+    matches whole words only.  Items that share an ``item_id`` are one item with several wordings.  A
+    NULL or empty text or item matches nothing; repeated rows are answered each; other columns are ignored.
     """
 
     def matcher(items: list[tuple[int, str]]):
