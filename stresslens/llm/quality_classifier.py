@@ -136,7 +136,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_texts: int
     mixed = lambda q: known.filter(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts // 2)
     chosen = F.broadcast(mixed(0).unionByName(mixed(1)))  # at most max_texts ids
     sample = documents.select("doc_id", "text").join(chosen, "doc_id") \
-        .select("quality", (F.xxhash64("doc_id", F.lit(7)) % 4 == 0).alias("aside"), "text")
+        .select("doc_id", "quality", (F.xxhash64("doc_id", F.lit(7)) % 4 == 0).alias("aside"), "text")
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, good, aside = [], [], []
@@ -156,7 +156,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_texts: int
         yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (
             first.weights.tolist(), first.squares.tolist(), [first.bias, slope, shift])], ["weights", "squares", "curve"])
 
-    found = sample.coalesce(1).mapInArrow(fit, "weights array<double>, squares array<double>, curve array<double>").first()
+    found = sample.repartition(1).sortWithinPartitions("doc_id").mapInArrow(fit, "weights array<double>, squares array<double>, curve array<double>").first()
     return QualityModel(np.array(found["weights"]), np.array(found["squares"]), *found["curve"])
 
 

@@ -162,7 +162,7 @@ def train_line_model(documents: DataFrame, labels: DataFrame, max_texts: int = T
     known = labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     mixed = lambda q: known.filter(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts // 2)
     chosen = F.broadcast(mixed(0).unionByName(mixed(1)))  # at most max_texts ids
-    sample = documents.select("doc_id", "text").join(chosen, "doc_id").select("quality", "text")
+    sample = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "quality", "text")
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, counts, bad = [np.zeros((0, N_FEATURES))], [], []
@@ -180,7 +180,7 @@ def train_line_model(documents: DataFrame, labels: DataFrame, max_texts: int = T
         yield pa.RecordBatch.from_arrays(
             [pa.array([model.weights.ravel().tolist()]), pa.array([model.steps.ravel().tolist()])], ["weights", "steps"])
 
-    found = sample.coalesce(1).mapInArrow(fit, "weights array<double>, steps array<double>").first()
+    found = sample.repartition(1).sortWithinPartitions("doc_id").mapInArrow(fit, "weights array<double>, steps array<double>").first()
     if found is None:  # nothing to learn from: every line counts as content
         return ChainModel(np.zeros((N_FEATURES, 2)), np.zeros((2, 2)))
     return ChainModel(np.array(found["weights"]).reshape(-1, 2), np.array(found["steps"]).reshape(2, 2))
