@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from stresslens.session import new_run_dir
 
+# A line recurs if so many documents have it ...
 MIN_DOCUMENTS = 10
+# ... and, as short lines meet by chance, one in so many to the power of its tokens
+SHARE_BASE = 10
 DEPTH = 3
 FIELD_SHARE = 0.1
 # Lines with fewer fixed tokens after the leading ones recur only verbatim or with digit fields
@@ -37,7 +40,7 @@ def _kept(df: DataFrame, spark: SparkSession, where: str) -> DataFrame:
 
 def parse_lines(documents: DataFrame) -> DataFrame:
     """Every line that is not blank: its document, place, size, first and last tokens, fingerprint and tokens."""
-    return documents.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("at", "raw")) \
+    return documents.select(_document().alias("document"), "text").select("document", F.posexplode(F.split("text", "\n")).alias("at", "raw")) \
         .filter(F.col("raw").rlike(r"[^ \t\x0B\f\r]")) \
         .select("document", "at", _tokens(F.col("raw")).alias("tokens")) \
         .withColumn("split", F.split("tokens", " ")) \
@@ -74,23 +77,25 @@ def shared_lines(lines: DataFrame, spark: SparkSession, where: str, min_document
                  spark, f"{where}/shared")
 
 
-def recurring_places(lines: DataFrame, shared: DataFrame, spark: SparkSession, where: str, min_documents: int) -> DataFrame:
-    """``document`` and ``at`` of all lines whose template stands beside ``min_documents`` different texts.
+def recurring_places(lines: DataFrame, shared: DataFrame, spark: SparkSession, where: str, min_documents: int, documents: int) -> DataFrame:
+    """``document`` and ``at`` of all lines whose template stands beside enough different texts: at least
+    ``min_documents``, and a tenth of all ``documents`` for a line of one token, a hundredth for two and so on.
 
     The text beside them is what a document has besides shared lines and edited forms of them,
     which start or end alike.  Copies and near copies of a document have none or the same, so they
     count once.
     """
-    places = _kept(lines.select("document", "at", "head", "tail", "leaf", "line").join(shared, ["leaf", "line"])
-                   .select("document", "at", "head", "tail", "template"), spark, f"{where}/places")
+    places = _kept(lines.select("document", "at", "size", "head", "tail", "leaf", "line").join(shared, ["leaf", "line"])
+                   .select("document", "at", "size", "head", "tail", "template"), spark, f"{where}/places")
     heads = _kept(places.select("head").distinct(), spark, f"{where}/heads")
     tails = _kept(places.select("tail").distinct(), spark, f"{where}/tails")
     own = lines.select("document", "head", "tail").join(heads, "head", "left_anti").join(tails, "tail", "left_anti") \
         .groupBy("document").agg(F.min("head").alias("own"))
-    beside = places.groupBy("document").agg(F.collect_set("template").alias("templates")).join(own, "document", "left") \
-        .select(F.coalesce("own", F.lit(0)).alias("own"), F.explode("templates").alias("template"))
-    recurring = _kept(beside.groupBy("template").agg(F.count_distinct("own").alias("texts"))
-                      .filter(F.col("texts") >= min_documents).select("template"), spark, f"{where}/recurring")
+    beside = places.groupBy("document").agg(F.collect_set(F.struct("template", "size")).alias("templates")).join(own, "document", "left") \
+        .select(F.coalesce("own", F.lit(0)).alias("own"), F.inline("templates"))
+    enough = F.greatest(F.lit(min_documents), documents / F.pow(F.lit(SHARE_BASE), F.col("size")))
+    recurring = _kept(beside.groupBy("template", "size").agg(F.count_distinct("own").alias("texts"))
+                      .filter(F.col("texts") >= enough).select("template"), spark, f"{where}/recurring")
     return places.join(recurring, "template").select("document", "at")
 
 
@@ -102,7 +107,8 @@ def _document() -> Column:
 def drop_recurring_lines(spark: SparkSession, documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The documents with recurring lines cut out of ``text``; rows and other columns stay.
 
-    A template recurs when at least ``min_documents`` documents with different texts have it.
+    A template recurs when at least ``min_documents`` documents with different texts have it; a short
+    one needs more in a large corpus, so that headings such as "Ingredients" stay.
     Copies of one document count once: they keep its lines, for document-level deduplication.
     A document of nothing but boilerplate is left with an empty text.  NULL texts stay NULL.
     Repeated rows are treated alike and all stay.
@@ -110,10 +116,11 @@ def drop_recurring_lines(spark: SparkSession, documents: DataFrame, min_document
     where = new_run_dir(spark, "line-dedup")
     lines = _kept(parse_lines(documents), spark, f"{where}/parsed").withColumn("leaf", F.xxhash64("size", "head"))
     shared = shared_lines(lines, spark, where, min_documents)
-    cuts = recurring_places(lines, shared, spark, where, min_documents) \
+    cuts = recurring_places(lines, shared, spark, where, min_documents, documents.count()) \
         .groupBy("document").agg(F.collect_set("at").alias("cuts"))
-    lines = F.split("text", "\n")
-    left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(F.col("__row.cuts"), i)), "\n")
+    # The lines in an array of their own are split once, not once per line that stays
+    kept = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__row.cuts")), lambda i: F.get(lines, i))
+    left = F.transform(F.array(F.split("text", "\n")), lambda lines: F.array_join(kept(lines), "\n"))[0]
     columns = documents.columns
     row = documents.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("__doc"), _document().alias("__key"), "text")
     joined = row.join(cuts.select(F.col("document").alias("__key"), F.struct("cuts").alias("__row")), "__key", "left")

@@ -277,3 +277,20 @@ def test_empty_tables_give_empty_results(spark):
         extract_pages(spark, spark.createDataFrame([], "page_id long, url string, html string")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_headings_of_a_large_corpus_stay_and_notices_go(spark):
+    """Twelve of 3,000 documents share a heading of one word, twelve others a notice."""
+    rng = random.Random(12)
+    own = [prose(rng, 6) for _ in range(3000)]
+    notice = prose(rng, 9)
+    with_line = lambda k: f"Ingredients\n{own[k]}" if k < 12 else f"{own[k]}\n{notice}" if k < 24 else own[k]
+    found = sorted(drop_recurring_lines(spark, documents(spark, [with_line(k) for k in range(3000)])).collect())
+    assert [r["text"] for r in found] == [with_line(k) if k < 12 else own[k] for k in range(3000)]
+
+
+def test_lines_of_one_very_long_text(spark):
+    rng = random.Random(13)
+    notice, long = prose(rng, 9), [f"{prose(rng, 1)} x{k}" for k in range(100_000)]
+    docs = ["\n".join([*long[:50_000], notice, *long[50_000:], notice]), *(f"{prose(rng, 6)}\n{notice}" for _ in range(11))]
+    assert sorted(drop_recurring_lines(spark, documents(spark, docs)).collect())[0]["text"] == "\n".join(long)
