@@ -29,6 +29,8 @@ from stresslens.session import new_run_dir
 COUNT_BITS = 20
 PARTS = 64
 HOT = 50_000
+# About so many documents of one n-gram look for partners under one key
+MEETING = 1_000
 _BLOCK = 1 << 14
 _DOC_BITS = 20
 
@@ -197,12 +199,28 @@ def _verified(documents: DataFrame, pairs: DataFrame, nodes: DataFrame, similari
     return spark.read.parquet(f"{where}/links")
 
 
+def _pairs_between_groups(meetings: DataFrame) -> DataFrame:
+    """All pairs of documents that meet on an n-gram and lie in different groups.
+
+    Only documents outside an n-gram's largest group look for partners, so the pairs inside that
+    group never arise; partners of a common n-gram are dealt over several keys.
+    """
+    largest = meetings.groupBy("token", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("token") \
+        .agg(F.max(F.struct("size", "component"))["component"].alias("largest"), (1 + F.floor(F.sum("size") / MEETING)).alias("keys"))
+    meetings = meetings.join(largest, "token").withColumn("outside", F.col("component") != F.col("largest"))
+    side = lambda s, key: meetings.select("token", key.alias("key"), *(F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "at", "component", "outside")))
+    seekers = side("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("keys") - 1))).filter("outside_a")
+    return seekers.join(side("b", F.pmod(F.xxhash64("node"), F.col("keys"))), ["token", "key"]) \
+        .filter("component_a <> component_b and (node_a < node_b or not outside_b)")
+
+
 def similar_groups(spark: SparkSession, documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
     Documents link when their sets of ``words``-word n-grams share at least ``percent`` of
     their union.  ``component_id`` is the smallest doc_id that links lead to, the document's
-    own included.  A text without words, or NULL, links with nothing.  Other columns are ignored.
+    own included.  A text without words, or NULL, links with nothing.  Rows that share a doc_id are
+    answered each, by their own text.  Other columns are ignored.
     """
     similarity, where = Similarity(words, percent), new_run_dir(spark, "similar-groups")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -246,8 +264,7 @@ def similar_groups(spark: SparkSession, documents: DataFrame, words: int = 5, pe
         .filter("low <> high").select("token")
     open_.join(mixed, "token").write.parquet(f"{where}/open")
     open_ = spark.read.parquet(f"{where}/open")
-    side = lambda s: open_.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "at", "component")))
-    rest = side("a").join(side("b"), "token").filter("node_a < node_b and component_a <> component_b")
+    rest = _pairs_between_groups(open_)
     rest = ordered(rest).join(compared, ["a", "b"], "left_anti")
     more = _verified(documents, rest, nodes, similarity, spark, f"{where}/second")
 
