@@ -29,6 +29,8 @@ from stresslens.session import new_run_dir
 COUNT_BITS = 20
 PARTS = 64
 HOT = 50_000
+# Texts are handled in small slices: several workers of an executor hold sets of n-grams at a time
+SLICE_BYTES = 1 << 19
 # About so many documents of one n-gram look for partners under one key
 MEETING = 1_000
 _BLOCK = 1 << 14
@@ -88,7 +90,7 @@ def _summaries(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-        for rows, texts in slices(batches, "text"):
+        for rows, texts in slices(batches, "text", SLICE_BYTES):
             sets = ngram_sets(texts, similarity.size)
             joined = np.concatenate(sets)
             counts += np.bincount(joined >> np.uint64(64 - COUNT_BITS), minlength=len(counts))
@@ -138,7 +140,7 @@ def _prefixes(spark: SparkSession, documents: DataFrame, similarity: Similarity,
 
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task send their n-grams once
-        for _, texts in slices(batches, "text"):
+        for _, texts in slices(batches, "text", SLICE_BYTES):
             out = [np.empty((5, 0), dtype=np.int64)]
             for values in ngram_sets(texts, similarity.size):
                 key = set_key(values)
@@ -179,7 +181,7 @@ def _verified(documents: DataFrame, pairs: DataFrame, nodes: DataFrame, similari
                 ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
                 yield batch.filter(pa.array(wanted[ids % slots]))
 
-        for rows, texts in slices(chosen(), "text"):
+        for rows, texts in slices(chosen(), "text", SLICE_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array([s.tobytes() for s in ngram_sets(texts, similarity.size)], pa.binary())],
                 ["doc_id", "ngrams"])
