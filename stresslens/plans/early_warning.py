@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stresslens.functions.dates import utc_day
+from stresslens.operators.partitioning import bounded_parts
 from stresslens.operators.scaling import scaled
 from stresslens.plans.forest import forest_pipeline, labelled_rows
 from stresslens.plans.prepared import scaling_bounds, survey_inputs, valid_answers
@@ -55,7 +56,7 @@ def backtest(rows: DataFrame, start: str = BACKTEST_FROM) -> DataFrame:
     """
     began = F.lit(start).cast("timestamp")
     train, later = rows.filter(F.col("submitted_at") < began), rows.filter(F.col("submitted_at") >= began)
-    scored = later.withColumn("prediction", F.lit(None).cast("double")) if train.isEmpty() else forest_pipeline().fit(train).transform(later)
+    scored = later.withColumn("prediction", F.lit(None).cast("double")) if train.isEmpty() else forest_pipeline().fit(bounded_parts(train)).transform(later)
     high = F.col("label") == HIGH_STRESS
     right = (F.col("prediction") == F.col("label")).cast("double")
     return scored.groupBy(F.trunc(utc_day("submitted_at"), "month").alias("month")).agg(
