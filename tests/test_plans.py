@@ -63,3 +63,17 @@ def test_a_large_upload_file_is_not_one_task(spark, sf0001, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     top = plan[: plan.index("Join")]
     assert "Exchange hashpartitioning(file_name" in top and "_salt" in plan[plan.index("Join"):]
+
+
+def test_a_folder_of_many_folders_is_listed_in_few_tasks(spark, tmp_path):
+    for i in range(80):
+        (tmp_path / f"file_name={i}").mkdir()
+        (tmp_path / f"file_name={i}" / "part.txt").write_text("made up for the test\n")
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        assert len(spark.read.schema("value string, file_name string").text(str(tmp_path)).inputFiles()) == 80
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    stages = [jobs.getStageInfo(s) for j in jobs.getJobIdsForGroup("listing") for s in jobs.getJobInfo(j).stageIds]
+    assert stages and all(s.numTasks <= 64 for s in stages)
