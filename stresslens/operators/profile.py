@@ -46,11 +46,20 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ranked afterwards is done once per value instead of once per cell.  Every column has a
     NULL row, with 0 for ``n`` if nothing is missing.
     """
+    return total_counts(group_counts(df, columns), columns)
+
+
+def group_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How often every value of each column occurs in each group of rows with equal ``by``."""
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
-    none = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string").select(
-        "column_name", F.lit(None).cast(df.schema[columns[0]].dataType).alias("value"), F.lit(0).cast("bigint").alias("n"))
-    counted = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return counted.union(none).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    return df.select(*by, F.inline(cells)).groupBy(*by, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def total_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`value_counts` of all rows together, from the :func:`group_counts` of their groups."""
+    none = counts.sparkSession.createDataFrame([(c,) for c in columns], "column_name string").select(
+        "column_name", F.lit(None).cast(counts.schema["value"].dataType).alias("value"), F.lit(0).cast("bigint").alias("n"))
+    return counts.select("column_name", "value", "n").union(none).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:

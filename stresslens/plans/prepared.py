@@ -98,14 +98,16 @@ def scaling_bounds(responses: DataFrame, ranges: Mapping[str, tuple[int, int]],
 
 def prepare(responses: DataFrame, ranges: Mapping[str, tuple[int, int]], formula: str = "divide",
             keep: Iterable[str] = (), columns: Iterable[str] | None = None,
-            counts: DataFrame | None = None) -> DataFrame:
+            counts: DataFrame | None = None, valid: DataFrame | None = None) -> DataFrame:
     """The prepared survey: scaled factors as doubles, the flag and the label as integers.
 
     ``columns`` limits the answers carried (and scanned) to those a query needs; the scaling
-    bounds of those columns come from the counts of their distinct answers.
+    bounds of those columns come from the counts of their distinct answers.  ``valid`` are the
+    :func:`valid_answers` of the responses, if they are at hand.
     """
     keep = list(keep)
-    valid = valid_answers(responses, ranges, keep, columns=columns)
+    if valid is None:
+        valid = valid_answers(responses, ranges, keep, columns=columns)
     cols = answer_columns(responses, ranges, columns)
     fitted = scaling_bounds(responses, ranges, [c for c in cols if c in SCALED], counts)
     out = [F.col(RESPONSE_KEY), *[F.col(k) for k in keep]]

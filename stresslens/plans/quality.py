@@ -130,21 +130,23 @@ PREPARED_SCHEMA = StructType(
 )
 
 
-def write_prepared(responses: DataFrame, ranges: dict[str, tuple[int, int]], out_dir: str) -> DataFrame:
+def write_prepared(responses: DataFrame, ranges: dict[str, tuple[int, int]], out_dir: str,
+                   counts: DataFrame | None = None, valid: DataFrame | None = None) -> DataFrame:
     """Validate, prepare and write survey answers under ``out_dir``; return the table read back.
 
     Writes ``value_counts`` (every distinct answer of each column, which the checks and the
     scaling read), ``validation`` (the three-check report), ``prepared_rows`` (Parquet, which cuts
     the parsing lineage) and ``prepared`` (CSV with a header, written from the Parquet
     copy), then reads the CSV back with its schema and checks that it holds exactly the
-    prepared rows.
+    prepared rows.  ``counts`` and ``valid`` are the responses' value counts and valid answers, if
+    they are at hand.
     """
     spark = responses.sparkSession
     cols = answer_columns(responses, ranges)
-    write_parquet(profile.value_counts(responses, cols), f"{out_dir}/value_counts")
+    write_parquet(profile.value_counts(responses, cols) if counts is None else counts, f"{out_dir}/value_counts")
     counts = spark.read.parquet(f"{out_dir}/value_counts")
     write_parquet(validation.validation_report(counts, ranges), f"{out_dir}/validation")
-    write_parquet(prepare(responses, ranges, counts=counts), f"{out_dir}/prepared_rows")
+    write_parquet(prepare(responses, ranges, counts=counts, valid=valid), f"{out_dir}/prepared_rows")
     prepared = spark.read.schema(PREPARED_SCHEMA).parquet(f"{out_dir}/prepared_rows")
     csv_path = f"{out_dir}/prepared"
     write_csv(prepared, csv_path)
@@ -159,14 +161,15 @@ def prepare_survey_to(spark: SparkSession, folder: str, out_dir: str) -> DataFra
     return write_prepared(*survey_inputs(spark, folder, spread_rows=True), out_dir)
 
 
-def publish_survey(responses: DataFrame, ranges: dict[str, tuple[int, int]], output: str) -> DataFrame:
+def publish_survey(responses: DataFrame, ranges: dict[str, tuple[int, int]], output: str,
+                   counts: DataFrame | None = None, valid: DataFrame | None = None) -> DataFrame:
     """Prepare survey answers and let them replace what ``output`` held; return the published table.
 
     Readers (:func:`published_survey`) keep finding the earlier version until the new one is
-    written and checked, also if that fails.
+    written and checked, also if that fails.  ``counts`` and ``valid`` as for :func:`write_prepared`.
     """
     version = new_version(output)
-    write_prepared(responses, ranges, version)
+    write_prepared(responses, ranges, version, counts, valid)
     make_current(responses.sparkSession, output, version)
     return published_survey(responses.sparkSession, output)
 
@@ -183,13 +186,20 @@ def prepare_survey(spark: SparkSession, folder: str) -> DataFrame:
 
 def republish_survey(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the survey anew for every quarter (UTC) in which answers came in, each time with all
-    answers received until its end; one row per run, read from the published CSV right after it."""
+    answers received until its end; one row per run, read from the published CSV right after it.
+
+    Answers are parsed and counted once, by quarter; every run scales and publishes its share.
+    """
     responses, ranges = survey_inputs(spark, folder, spread_rows=True)
-    output = new_run_dir(spark, "republish_survey")
-    quarter = F.trunc(utc_day("received_at"), "quarter")
+    output, cols = new_run_dir(spark, "republish_survey"), answer_columns(responses, ranges)
+    responses = responses.withColumn("quarter", F.trunc(utc_day("received_at"), "quarter"))
+    write_parquet(valid_answers(responses, ranges, keep=["quarter"]), f"{output}/valid_answers")
+    write_parquet(profile.group_counts(responses, cols, by=["quarter"]), f"{output}/quarter_counts")
+    valid, counts = (spark.read.parquet(f"{output}/{name}") for name in ("valid_answers", "quarter_counts"))
     runs = []
-    for (day,) in responses.select(quarter).distinct().dropna().orderBy(quarter).collect():
-        published = publish_survey(responses.filter(quarter <= F.lit(day)), ranges, output)
+    for (day,) in counts.select("quarter").distinct().dropna().orderBy("quarter").collect():
+        received = F.col("quarter") <= F.lit(day)
+        published = publish_survey(responses.filter(received), ranges, output, profile.total_counts(counts.filter(received), cols), valid.filter(received))
         runs.append((day, *published.agg(F.count(F.lit(1)), F.avg("anxiety_level"), F.avg("stress_level")).first()))
     return spark.createDataFrame(runs, "quarter date, row_count bigint, mean_anxiety_level double, mean_stress_level double")
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from conftest import duck, same_rows
-from stresslens.operators.profile import describe_approx
+from stresslens.operators.profile import describe_approx, group_counts, total_counts
 from stresslens.plans import quality as q
+from stresslens.plans.prepared import valid_answers
 from stresslens.session import new_run_dir
 
 CASES = [
@@ -125,3 +126,12 @@ def test_preparing_again_replaces_the_output(spark, sf0001, monkeypatch):
     first, second = (q.prepare_survey(spark, sf0001) for _ in range(2))
     assert set(first.inputFiles()).isdisjoint(second.inputFiles())
     assert set(q.published_survey(spark, f"{new_run}/stresslens/prepared-survey").inputFiles()) == set(second.inputFiles())
+
+
+def test_a_survey_parsed_before_is_published_without_parsing_it_again(spark):
+    ranges = {"anxiety_level": (0, 21), "stress_level": (0, 2)}
+    survey = spark.createDataFrame([(1, 1, "3", "2"), (2, 1, "13", "x"), (3, 2, "21", "1")], "response_id long, part int, anxiety_level string, stress_level string")
+    unread = survey.withColumn("anxiety_level", F.raise_error(F.lit("parsed again")).cast("string"))
+    counts, valid = group_counts(survey, [*ranges], by=["part"]), valid_answers(survey, ranges, keep=["part"])
+    found = q.publish_survey(unread, ranges, new_run_dir(spark, "test-parsed"), total_counts(counts.filter("part = 1"), [*ranges]), valid.filter("part = 1"))
+    assert sorted((r["response_id"], r["anxiety_level"]) for r in found.select("response_id", "anxiety_level").collect()) == [(1, 0.0), (2, 1.0)]
