@@ -19,13 +19,14 @@ def combine(responses: DataFrame, lines: DataFrame, ranges: dict[str, tuple[int,
     """Rows of both sources with ``source``, ``source_id``, ``school_id`` and the valid answers.
 
     Export rows equal in every column are one submission.  They are matched by a digest, so
-    comments are never shuffled.  Every accepted upload line is a row.  An answer outside its
+    comments are never shuffled; rows with one digest agree in all other columns too, so they are
+    distinct rows and nothing has to be aggregated.  Every accepted upload line is a row.  An answer outside its
     codebook range, or not a whole number, becomes NULL; the row stays.
     """
     answers = [valid_whole(c, *ranges[c]).cast("int").alias(c) for c in SURVEY_COLUMNS]
     exported = responses.select(
         F.col(RESPONSE_KEY).alias("source_id"), F.col("school_id").cast("bigint").alias("school_id"), *answers,
-        row_digest(responses).alias("row")).dropDuplicates(["row"]).select(F.lit("export").alias("source"), "*").drop("row")
+        row_digest(responses).alias("row")).distinct().select(F.lit("export").alias("source"), "*").drop("row")
     uploaded = accepted_rows(classify_lines(lines)).select(
         F.lit("upload").alias("source"), F.col("line_id").alias("source_id"), school_of_upload(F.col("file_name")).alias("school_id"),
         *[F.when(F.col(c).between(*ranges[c]), F.col(c)).alias(c) for c in SURVEY_COLUMNS])

@@ -30,9 +30,9 @@ def _fields(value: F.Column) -> F.Column:
     return split_fields(strip_line_end(value), ",")
 
 
-def _accepted(fields: F.Column, n: int) -> F.Column:
-    good = F.forall(fields, lambda x: F.trim(x).rlike(PLAIN_INTEGER) & F.trim(x).try_cast("int").isNotNull())
-    return (F.size(fields) == n) & good
+def _integer(field: F.Column) -> F.Column:
+    """The integer in a field, NULL if there is none."""
+    return F.when(F.trim(field).rlike(PLAIN_INTEGER), F.trim(field).try_cast("int"))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -52,17 +52,18 @@ def with_headers(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, columns: tuple[str, ...] = SURVEY_COLUMNS) -> DataFrame:
-    """Each line with ``is_header``, ``accepted``, ``field_count`` and the parsed integers."""
-    joined = with_headers(lines)
-    fields = _fields(F.col("value"))
+    """Each line with ``is_header``, ``accepted``, ``field_count`` and the parsed integers.
+
+    A line is split and its fields are parsed in columns of their own, not once more per answer.
+    """
     is_header = F.coalesce(F.col("value") == F.col("_header"), F.lit(False))
-    accepted = ~is_header & _accepted(fields, len(columns))
-    return joined.select(
-        *_KEYS, "value",
-        is_header.alias("is_header"),
-        accepted.alias("accepted"),
-        F.size(fields).cast("int").alias("field_count"),
-        *[F.when(accepted, F.trim(fields[i]).try_cast("int")).alias(c) for i, c in enumerate(columns)],
+    parsed = with_headers(lines).select(*_KEYS, "value", is_header.alias("is_header"), _fields(F.col("value")).alias("_fields")) \
+        .withColumn("_integers", F.transform("_fields", _integer))
+    complete = (F.size("_fields") == len(columns)) & F.forall("_integers", lambda x: x.isNotNull())
+    return parsed.withColumn("accepted", ~F.col("is_header") & complete).select(
+        *_KEYS, "value", "is_header", "accepted",
+        F.size("_fields").cast("int").alias("field_count"),
+        *[F.when(F.col("accepted"), F.get("_integers", F.lit(i))).alias(c) for i, c in enumerate(columns)],
     )
 
 

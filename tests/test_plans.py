@@ -65,6 +65,11 @@ def test_a_large_upload_file_is_not_one_task(spark, sf0001, capsys):
     assert "Exchange hashpartitioning(file_name" in top and "_salt" in plan[plan.index("Join"):]
 
 
+def test_upload_lines_are_split_once_not_per_answer(spark, sf0001, capsys):
+    plan = _plan(uploads.accepted_rows(uploads.classify_lines(uploads.read_table(spark, sf0001, "survey_lines"))), capsys)
+    assert plan.count("split(") <= 10  # there are 21 answers
+
+
 def test_a_folder_of_many_folders_is_listed_in_few_tasks(spark, tmp_path):
     for i in range(80):
         (tmp_path / f"file_name={i}").mkdir()
