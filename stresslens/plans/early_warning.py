@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +38,15 @@ def predict_stress(uploads: DataFrame, model: PipelineModel, ranges: dict[str, t
 
 def score_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the prepared survey's CSV, save the model, and score every accepted upload
-    line with the saved model."""
+    line with the saved model.
+
+    A fit reads its rows several times, so they are kept on disk as parsed, in the CSV's parts and
+    order, on which the trees' samples depend.
+    """
     run = new_run_dir(spark, "score_uploads")
-    prepared = prepare_survey_to(spark, folder, run)
-    forest_pipeline().fit(labelled_rows(prepared)).write().save(f"{run}/model")
+    train = labelled_rows(prepare_survey_to(spark, folder, run)).persist(StorageLevel.DISK_ONLY)
+    forest_pipeline().fit(train).write().save(f"{run}/model")
+    train.unpersist()
     responses, ranges = survey_inputs(spark, folder)
     bounds = scaling_bounds(responses, ranges, SCALED, spark.read.parquet(f"{run}/value_counts"))
     uploads = accepted_rows(classify_lines(read_table(spark, folder, "survey_lines")))

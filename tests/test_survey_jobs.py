@@ -87,6 +87,19 @@ def test_uploads_are_scored_by_their_factors_alone(spark, sf0001):
     assert sum(r["reported_stress"] == r["predicted_stress"] for r in rows) > common
 
 
+def test_the_csv_is_not_parsed_by_every_pass_of_a_fit(spark, sf0001, monkeypatch):
+    fitted = []
+
+    class Watched:
+        def fit(self, train):
+            fitted.append(train.storageLevel.useDisk)
+            return forest.forest_pipeline(2, 2).fit(train)
+
+    monkeypatch.setattr(early_warning, "forest_pipeline", Watched)
+    early_warning.score_uploads(spark, sf0001)
+    assert fitted == [True]
+
+
 def test_rows_outside_the_codebook_get_no_prediction(spark, sf0001):
     _, ranges = survey_inputs(spark, sf0001)
     rows = [(i, "made-up.csv", *[ranges[c][0] for c in FACTORS[:-1]], ranges[FACTORS[-1]][i], 7) for i in range(2)]
