@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -89,9 +91,12 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def correlated_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of distinct answer columns with abs(r) above 0.80, later column first."""
     responses, ranges = survey_inputs(spark, folder, spread_rows=True)
-    cols = answer_columns(responses, ranges)
-    matrix = correlation.correlation_matrix(valid_answers(responses, ranges), cols, integers=True)
-    return correlation.correlated_pairs(matrix, cols, CORRELATION_THRESHOLD)
+    return correlated_answers(valid_answers(responses, ranges), answer_columns(responses, ranges))
+
+
+def correlated_answers(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pairs of distinct ``columns`` of valid answers with abs(r) above 0.80, later column first."""
+    return correlation.correlated_pairs(correlation.correlation_matrix(valid, columns, integers=True), columns, CORRELATION_THRESHOLD)
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:

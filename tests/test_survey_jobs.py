@@ -118,6 +118,22 @@ def test_factor_sets(spark, sf0001):
     assert all(found[f"without_{g}"]["factor_count"] == 16 for g in ("psychological", "physiological", "environmental", "academic", "social"))
 
 
+def test_factor_sets_share_the_assembled_rows_and_take_turns(spark, sf0001, monkeypatch):
+    running, seen = [], []
+
+    class Watched(forest.Pipeline):
+        def fit(self, train):
+            running.append(self)
+            seen.append((len(running), train.storageLevel.useDisk))
+            fitted = super().fit(train)
+            running.pop()
+            return fitted
+
+    monkeypatch.setattr(forest, "Pipeline", Watched)
+    forest.compare_factor_sets(spark, sf0001)
+    assert seen == [(1, True)] * 7
+
+
 def test_clusters_hold_every_student(spark, sf0001):
     found = clusters.lifestyle_clusters(spark, sf0001).collect()
     assert len(found) == 5 and all(r["student_count"] > 0 for r in found)
