invalid_survey_cells: look for a reason only in cells that are not valid

Symptom: Listing the invalid cells of 1.6 million survey rows took 63 s of JVM CPU, 1,204 s per GB, to return 197,000 cells.
Evidence: All of it was in the one stage that reads the rows. The reasons of all 21 answers were worked out inside a higher-order filter, which Spark interprets instead of compiling, with several regular expressions for every valid cell.
Fix: Each cell becomes a row first, one compiled test drops the valid ones, and only the rest are searched for a reason.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 786 -> 185 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 77 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4226 -> 765 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 146 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 708 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 60 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stresslens.functions.parsing import cell_reason, is_missing_text, is_plain_decimal, parse_decimal
+from stresslens.functions.parsing import cell_reason, is_missing_text, is_plain_decimal, parse_decimal, valid_whole
 from stresslens.operators.reshape import stack_measures
 
 CHECKS = ("non_numeric", "out_of_range", "missing")
@@ -36,13 +36,17 @@ def validation_report(counts: DataFrame, ranges: Mapping[str, tuple[int, int]])
 
 
 def invalid_cells(df: DataFrame, key: str, ranges: Mapping[str, tuple[int, int]], columns: Sequence[str]) -> DataFrame:
-    """One row per cell that is not valid: key, column_name, raw_value and the first reason."""
+    """One row per cell that is not valid: key, column_name, raw_value and the first reason.
+
+    Most cells are valid and are dropped by a single test; only the others are searched for a reason.
+    """
     cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), cell_reason(c, *ranges[c]).alias("reason"))
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), F.lit(ranges[c][0]).alias("lo"), F.lit(ranges[c][1]).alias("hi"))
         for c in columns
     ])
-    bad = F.filter(cells, lambda e: e["reason"].isNotNull())
-    return df.select(key, F.explode(bad).alias("e")).select(key, "e.column_name", "e.raw_value", "e.reason")
+    lo, hi = F.col("lo"), F.col("hi")
+    return df.select(key, F.inline(cells)).filter(valid_whole("raw_value", lo, hi).isNull()) \
+        .select(key, "column_name", "raw_value", cell_reason("raw_value", lo, hi).alias("reason"))
 
 
 def non_numeric_values(counts: DataFrame) -> DataFrame:

@@ -70,6 +70,11 @@ def test_upload_lines_are_split_once_not_per_answer(spark, sf0001, capsys):
     assert plan.count("split(") <= 10  # there are 21 answers
 
 
+def test_invalid_cells_are_told_by_one_test_for_all_answers(spark, sf0001, capsys):
+    plan = _plan(quality.invalid_survey_cells(spark, sf0001), capsys)
+    assert "lambda" not in plan and plan.count("RLIKE(") <= 10  # there are 21 answers
+
+
 def test_a_folder_of_many_folders_is_listed_in_few_tasks(spark, tmp_path):
     for i in range(80):
         (tmp_path / f"file_name={i}").mkdir()

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from conftest import duck, same_rows
 from stresslens.operators.profile import describe_approx, group_counts, total_counts
+from stresslens.operators.validation import invalid_cells
 from stresslens.plans import quality as q
 from stresslens.plans.prepared import valid_answers
 from stresslens.session import new_run_dir
@@ -37,6 +38,18 @@ def test_matches_sql(spark, sf001, query, sql):
     same_rows(got, duck(sql, sf001))
 
 
+def test_invalid_cells_of_odd_rows(spark):
+    """Made-up answers: no key, a row that comes twice, and texts at the edge of what is valid."""
+    survey = spark.createDataFrame([(None, None, "2"), (1, "x", "3"), (1, "x", "3"), (2, " 5 ", "+2.0"), (3, "NaN", "1.5"), (4, "3\t", "9" * 400)],
+                                   "response_id long, safety string, stress_level string")
+    found = lambda df: sorted((tuple(r) for r in invalid_cells(df, "response_id", {"safety": (0, 5), "stress_level": (0, 2)}, ["safety", "stress_level"]).collect()), key=str)
+    twice = [(1, "safety", "x", "non_numeric"), (1, "stress_level", "3", "out_of_range")] * 2
+    assert found(survey) == sorted([
+        (None, "safety", None, "missing"), *twice, (3, "safety", "NaN", "missing"), (3, "stress_level", "1.5", "not_whole"),
+        (4, "safety", "3\t", "non_numeric"), (4, "stress_level", "9" * 400, "out_of_range")], key=str)
+    assert found(survey.limit(0)) == []
+
+
 def test_describe_approx_quartiles_have_their_rank(spark, sf001):
     from stresslens.plans.prepared import survey_inputs, valid_answers
     valid = valid_answers(*survey_inputs(spark, sf001))
