@@ -22,7 +22,7 @@ from stresslens.plans.prepared import (
 )
 from stresslens.recipes import CORRELATION_THRESHOLD, RESPONSE_KEY, SURVEY_COLUMNS, UNSCALED
 from stresslens.session import new_run_dir, shared_dir
-from stresslens.sources.sinks import read_csv_back, same_rows, write_csv, write_parquet
+from stresslens.sources.sinks import fingerprinted, read_csv_back, same_rows, write_csv, write_parquet
 from stresslens.sources.tables import read_table
 from stresslens.sources.versions import current_version, make_current, new_version
 
@@ -136,34 +136,39 @@ PREPARED_SCHEMA = StructType(
 
 
 def write_prepared(responses: DataFrame, ranges: dict[str, tuple[int, int]], out_dir: str,
-                   counts: DataFrame | None = None, valid: DataFrame | None = None) -> DataFrame:
+                   counts: DataFrame | None = None, valid: DataFrame | None = None, from_copy: bool = False) -> DataFrame:
     """Validate, prepare and write survey answers under ``out_dir``; return the table read back.
 
     Writes ``value_counts`` (every distinct answer of each column, which the checks and the
-    scaling read), ``validation`` (the three-check report), ``prepared_rows`` (Parquet, which cuts
-    the parsing lineage) and ``prepared`` (CSV with a header, written from the Parquet
-    copy), then reads the CSV back with its schema and checks that it holds exactly the
-    prepared rows.  ``counts`` and ``valid`` are the responses' value counts and valid answers, if
-    they are at hand.
+    scaling read), ``validation`` (the three-check report) and ``prepared`` (CSV with a header),
+    then reads the CSV back with its schema and checks that it holds exactly the prepared rows, by
+    a checksum taken while they were written.  ``counts`` and ``valid`` are the responses' value
+    counts and valid answers, if they are at hand.
+
+    ``from_copy`` writes the rows as Parquet (``prepared_rows``) first and the CSV from there.  The
+    CSV then has the parts and order of that copy, on which samples drawn from it depend.
     """
     spark = responses.sparkSession
     cols = answer_columns(responses, ranges)
     write_parquet(profile.value_counts(responses, cols) if counts is None else counts, f"{out_dir}/value_counts")
     counts = spark.read.parquet(f"{out_dir}/value_counts")
     write_parquet(validation.validation_report(counts, ranges), f"{out_dir}/validation")
-    write_parquet(prepare(responses, ranges, counts=counts, valid=valid), f"{out_dir}/prepared_rows")
-    prepared = spark.read.schema(PREPARED_SCHEMA).parquet(f"{out_dir}/prepared_rows")
+    prepared = prepare(responses, ranges, counts=counts, valid=valid)
+    if from_copy:
+        write_parquet(prepared, f"{out_dir}/prepared_rows")
+        prepared = spark.read.schema(PREPARED_SCHEMA).parquet(f"{out_dir}/prepared_rows")
+    prepared, written = fingerprinted(prepared.to(PREPARED_SCHEMA))
     csv_path = f"{out_dir}/prepared"
     write_csv(prepared, csv_path)
     back = read_csv_back(spark, csv_path, PREPARED_SCHEMA)
-    if not same_rows(prepared, back):
+    if not same_rows(written, back):
         raise RuntimeError(f"the CSV written to {csv_path} does not read back as the prepared survey")
     return back
 
 
 def prepare_survey_to(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """:func:`write_prepared` for the whole survey of ``folder``."""
-    return write_prepared(*survey_inputs(spark, folder, spread_rows=True), out_dir)
+    """:func:`write_prepared` for the whole survey of ``folder``, from a copy."""
+    return write_prepared(*survey_inputs(spark, folder, spread_rows=True), out_dir, from_copy=True)
 
 
 def publish_survey(responses: DataFrame, ranges: dict[str, tuple[int, int]], output: str,

@@ -2,6 +2,7 @@
 
 from stresslens.sources.sinks import (
     fingerprint,
+    fingerprinted,
     read_csv_back,
     read_part,
     same_rows,
@@ -14,6 +15,7 @@ from stresslens.sources.tables import drop_header, from_rows, read_csv, read_lin
 __all__ = [
     "drop_header",
     "fingerprint",
+    "fingerprinted",
     "from_rows",
     "read_csv",
     "read_csv_back",

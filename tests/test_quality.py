@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,3 +149,14 @@ def test_a_survey_parsed_before_is_published_without_parsing_it_again(spark):
     counts, valid = group_counts(survey, [*ranges], by=["part"]), valid_answers(survey, ranges, keep=["part"])
     found = q.publish_survey(unread, ranges, new_run_dir(spark, "test-parsed"), total_counts(counts.filter("part = 1"), [*ranges]), valid.filter("part = 1"))
     assert sorted((r["response_id"], r["anxiety_level"]) for r in found.select("response_id", "anxiety_level").collect()) == [(1, 0.0), (2, 1.0)]
+
+
+def test_a_published_survey_is_stored_once(spark):
+    """Made-up answers, one row without a key and one that comes twice; no answer to the last question is valid."""
+    ranges = {"anxiety_level": (0, 21), "stress_level": (0, 2)}
+    survey = spark.createDataFrame([(None, "3", None), (1, "13", "x"), (1, "13", "x")], "response_id long, anxiety_level string, stress_level string")
+    for rows, expected in ((survey, [(1, 1.0, None, None), (1, 1.0, None, None), (None, 0.0, None, None)]), (survey.limit(0), [])):
+        output = new_run_dir(spark, "test-once")
+        found = q.publish_survey(rows, ranges, output).select("response_id", "anxiety_level", "safety", "stress_level")
+        assert sorted((tuple(r) for r in found.collect()), key=str) == expected
+        assert {f.name for f in Path(q.current_version(spark, output).removeprefix("file:")).iterdir()} == {"value_counts", "validation", "prepared"}

@@ -13,6 +13,7 @@ from stresslens.functions import fields_at, format_fields, split_fields, trim_al
 from stresslens.sources import (
     drop_header,
     fingerprint,
+    fingerprinted,
     from_rows,
     read_csv,
     read_csv_back,
@@ -44,6 +45,18 @@ def test_csv_round_trip_strings_inferred_and_typed(spark):
     assert fingerprint(df).first()["rows"] == 3
 
 
+def test_a_written_table_is_checked_by_what_was_seen_while_writing(spark):
+    """Made-up rows: without a key, twice the same, all NULL, and none at all."""
+    df = from_rows(spark, [(None, 0.5), (1, 0.1), (1, 0.1), (None, None)], "id int, score double")
+    for i, rows in enumerate((df, df.limit(0), df.filter("id > 5").repartition(3))):
+        path = os.path.join(_tmp(), f"scores{i}")
+        noted, seen = fingerprinted(rows)
+        write_csv(noted, path)
+        back = read_csv_back(spark, path, df.schema)
+        assert seen.get == fingerprint(rows).first().asDict()
+        assert same_rows(seen, back) and not same_rows(seen, back.union(df.limit(1)))
+
+
 def test_typed_headerless_csv_trims_and_fails_fast(spark):
     folder = _tmp()
     with open(os.path.join(folder, "films.csv"), "w") as f:
