@@ -44,7 +44,7 @@ def score_uploads(spark: SparkSession, folder: str) -> DataFrame:
     order, on which the trees' samples depend.
     """
     run = new_run_dir(spark, "score_uploads")
-    train = labelled_rows(prepare_survey_to(spark, folder, run)).persist(StorageLevel.DISK_ONLY)
+    train = labelled_rows(prepare_survey_to(spark, folder, run, from_copy=True)).persist(StorageLevel.DISK_ONLY)
     forest_pipeline().fit(train).write().save(f"{run}/model")
     train.unpersist()
     responses, ranges = survey_inputs(spark, folder)

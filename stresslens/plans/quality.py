@@ -166,9 +166,9 @@ def write_prepared(responses: DataFrame, ranges: dict[str, tuple[int, int]], out
     return back
 
 
-def prepare_survey_to(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """:func:`write_prepared` for the whole survey of ``folder``, from a copy."""
-    return write_prepared(*survey_inputs(spark, folder, spread_rows=True), out_dir, from_copy=True)
+def prepare_survey_to(spark: SparkSession, folder: str, out_dir: str, from_copy: bool = False) -> DataFrame:
+    """:func:`write_prepared` for the whole survey of ``folder``."""
+    return write_prepared(*survey_inputs(spark, folder, spread_rows=True), out_dir, from_copy=from_copy)
 
 
 def publish_survey(responses: DataFrame, ranges: dict[str, tuple[int, int]], output: str,

@@ -144,3 +144,9 @@ def test_no_more_clusters_than_points(spark):
     points = spark.createDataFrame([(*[k / 2] * 6, float(k + 1)) for k in range(3)],
                                    ", ".join(f"{c} double" for c in clusters.POINT) + ", students double")
     assert sorted(clusters.find_clusters(points, 5)) == [(x,) * 6 for x in (0.0, 0.5, 1.0)]
+
+
+def test_reports_read_the_only_copy_of_the_prepared_survey(spark, sf0001, monkeypatch, tmp_path):
+    monkeypatch.setattr(reports, "new_run_dir", lambda *_: str(tmp_path / "run"))
+    assert reports.reports_from_csv(spark, sf0001).count() > 0
+    assert {f.name for f in (tmp_path / "run").iterdir()} == {"value_counts", "validation", "prepared"}
